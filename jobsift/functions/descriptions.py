@@ -5,12 +5,13 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from jobsift.functions.html import document_text
 from jobsift.functions.text import col_of, collapse_ws
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def html_to_text(markup: pd.Series) -> pd.Series:
     """Text nodes in document order, entities decoded, white space collapsed."""
     return markup.map(lambda m: document_text(m) if isinstance(m, str) else None)

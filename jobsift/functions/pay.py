@@ -6,7 +6,7 @@ half toward positive infinity except where a rule says it truncates.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsift.functions.text import (WS_CLASS, col_of, regex_group, round_half_up,
@@ -69,29 +69,38 @@ def interval_from_words(text: Column) -> Column:
             .otherwise("yearly"))
 
 
-def pay_from_description(text: Column | str, annual: Column | bool = False) -> Column:
-    """US-dollar pay read from free text.
+def with_description_pay(df: DataFrame, text: str, out: str, annual: Column | bool = False) -> DataFrame:
+    """Add ``out``: US-dollar pay read from the free text in column ``text``.
 
     Commas are removed, then the first range (``-`` or ``to``) is taken, else
     the first lone number (max = min); decimals are dropped.  The period is
     read from the match plus the next 50 characters.  Optionally annualized,
     then kept only when min >= 1,000 and max <= 700,000.
+
+    Intermediate results are staged as named columns: each is used several
+    times, and inlining them would copy the regular expressions over and
+    over in the plan.
     """
     annual = F.lit(annual) if isinstance(annual, bool) else annual
-    t = F.regexp_replace(col_of(text), ",", "")
-    has_range = t.rlike(PAY_RANGE)
-    has_single = t.rlike(PAY_SINGLE)
-    lo = F.when(has_range, F.regexp_extract(t, PAY_RANGE, 1)).when(
-        has_single, F.regexp_extract(t, PAY_SINGLE, 1))
-    hi = F.when(has_range, F.regexp_extract(t, PAY_RANGE, 2)).otherwise(lo)
-    matched = F.when(has_range, F.regexp_extract(t, PAY_RANGE, 0)).otherwise(
-        F.regexp_extract(t, PAY_SINGLE, 0))
-    start = F.when(has_range, F.regexp_instr(t, F.lit(PAY_RANGE))).otherwise(F.regexp_instr(t, F.lit(PAY_SINGLE)))
-    window = t.substr(start, F.length(matched) + F.lit(50))
-    raw = compensation(interval_from_words(window), lo.cast("double"), hi.cast("double"),
-                       F.lit("USD"), F.lit("description"))
-    pay = F.when(annual, annualize_pay(raw)).otherwise(raw)
-    return F.when(lo.isNotNull() & (pay["min_amount"] >= 1000) & (pay["max_amount"] <= 700000), pay)
+    t = F.col("_dp_t")
+    has_range = F.col("_dp_range")
+    staged = (df.withColumn("_dp_t", F.regexp_replace(F.col(text), ",", ""))
+              .withColumn("_dp_range", t.rlike(PAY_RANGE))
+              .withColumn("_dp_m", F.when(has_range, F.struct(
+                  F.regexp_extract(t, PAY_RANGE, 1).alias("lo"), F.regexp_extract(t, PAY_RANGE, 2).alias("hi"),
+                  F.regexp_extract(t, PAY_RANGE, 0).alias("text"),
+                  F.regexp_instr(t, F.lit(PAY_RANGE)).alias("start"))).when(t.rlike(PAY_SINGLE), F.struct(
+                  F.regexp_extract(t, PAY_SINGLE, 1).alias("lo"), F.regexp_extract(t, PAY_SINGLE, 1).alias("hi"),
+                  F.regexp_extract(t, PAY_SINGLE, 0).alias("text"),
+                  F.regexp_instr(t, F.lit(PAY_SINGLE)).alias("start"))))
+              .withColumn("_dp_raw", F.when(F.col("_dp_m").isNotNull(), compensation(
+                  interval_from_words(t.substr(F.col("_dp_m.start"), F.length("_dp_m.text") + F.lit(50))),
+                  F.col("_dp_m.lo").cast("double"), F.col("_dp_m.hi").cast("double"),
+                  F.lit("USD"), F.lit("description"))))
+              .withColumn("_dp_pay", F.when(annual, annualize_pay("_dp_raw")).otherwise(F.col("_dp_raw"))))
+    pay = F.col("_dp_pay")
+    return (staged.withColumn(out, F.when((pay["min_amount"] >= 1000) & (pay["max_amount"] <= 700000), pay))
+            .drop("_dp_t", "_dp_range", "_dp_m", "_dp_raw", "_dp_pay"))
 
 
 # Indeed work units and the pay interval each one names.
@@ -135,7 +144,7 @@ def finite_number(text: Column) -> Column:
     Plain decimal notation only: ``NaN``, ``Infinity``, hexadecimal and
     suffixed forms such as ``1d`` are not numbers here.
     """
-    value = F.when(text.rlike("^" + DECIMAL_TEXT + "$"), F.try_cast(trim_ws(text), "double"))
+    value = F.when(text.rlike("^" + DECIMAL_TEXT + "$"), (trim_ws(text)).try_cast("double"))
     value = F.when(trim_ws(text) == "", F.lit(0.0)).otherwise(value)
     return F.when(~F.isnan(value) & (F.abs(value) < float("inf")), value)
 

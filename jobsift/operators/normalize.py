@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsift.functions.emails import extract_emails
-from jobsift.functions.pay import annualize_pay, pay_from_description
+from jobsift.functions.pay import annualize_pay, with_description_pay
 from jobsift.functions.text import trim_ws, trimmed_or_null
 
 
@@ -25,14 +25,6 @@ def normalized_location(loc: Column) -> Column:
                                             state.alias("state"), display.alias("display")))
 
 
-def normalized_pay(comp: Column, description: Column, country: Column, annual: Column) -> Column:
-    """Fill absent pay from the description for US searches, annualize on
-    request, and drop pay whose minimum is missing or zero."""
-    filled = (F.when(comp.isNull() & (country == "USA"), pay_from_description(description, annual))
-              .when(annual, annualize_pay(comp)).otherwise(comp))
-    return F.when(F.coalesce(filled["min_amount"], F.lit(0.0)) != 0, filled)
-
-
 def normalized_emails(emails: Column, description: Column) -> Column:
     kept = F.when(F.size(emails) > 0, F.array_distinct(emails)).otherwise(extract_emails(description))
     return F.when(F.size(kept) > 0, kept)
@@ -51,18 +43,26 @@ def normalize_postings(postings: DataFrame, country: Column | str = "USA",
     """
     country = F.upper(_lit(country))
     fmt, annual = _lit(fmt), F.coalesce(_lit(annual), F.lit(False))
-    description = trimmed_or_null("description")
-    return (postings
-            .withColumn("_raw_description", F.col("description"))
-            .withColumns({
+    staged = postings.withColumns({
+        "_raw_description": F.col("description"),
+        "_n_description": trimmed_or_null("description"),
+        "_n_country": country,
+        "_n_annual": annual,
+    })
+    staged = with_description_pay(staged, "_n_description", "_n_text_pay", F.col("_n_annual"))
+    comp = F.col("compensation")
+    staged = staged.withColumn("_n_pay", F.when(comp.isNull() & (F.col("_n_country") == "USA"), F.col("_n_text_pay"))
+                               .when(F.col("_n_annual"), annualize_pay(comp)).otherwise(comp))
+    pay = F.col("_n_pay")
+    return (staged.withColumns({
                 "title": trim_ws("title"),
                 "company": trimmed_or_null("company"),
-                "description": description,
+                "description": F.col("_n_description"),
                 "location": normalized_location(F.col("location")),
-                "compensation": normalized_pay(F.col("compensation"), description, country, annual),
-                "emails": normalized_emails(F.col("emails"), description),
+                "compensation": F.when(F.coalesce(pay["min_amount"], F.lit(0.0)) != 0, pay),
+                "emails": normalized_emails(F.col("emails"), F.col("_n_description")),
                 "description_format": F.when(F.length("_raw_description") > 0, fmt).otherwise(
                     F.col("description_format")),
                 "metadata": F.coalesce(F.col("metadata"), F.lit("{}")),
             })
-            .drop("_raw_description"))
+            .drop("_raw_description", "_n_description", "_n_country", "_n_annual", "_n_text_pay", "_n_pay"))

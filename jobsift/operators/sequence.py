@@ -65,7 +65,8 @@ def arrival_rank(rows: DataFrame, group: list[str], page: str = "page_no", pos:
             .drop("_page_offset", "_in_page"))
 
 
-def slice_per_site(deduped: DataFrame, searches: DataFrame, key: str = "job_key") -> DataFrame:
+def slice_per_site(deduped: DataFrame, searches: DataFrame, key: str = "job_key",
+                   carry: tuple[str, ...] = ()) -> DataFrame:
     """Apply each run's offset and result limit per site, in arrival order.
 
     Rows with a blank title do not count.  ``skip`` is the offset less the
@@ -76,7 +77,7 @@ def slice_per_site(deduped: DataFrame, searches: DataFrame, key: str = "job_key"
     """
     options = searches.select("run_id", "offset", "start_rank", "results_wanted")
     rows = (deduped.where(F.coalesce(trim_ws("title"), F.lit("")) != "")
-            .select("run_id", "site", key, "page_no", "pos")
+            .select("run_id", "site", key, "page_no", "pos", *carry)
             .join(options, "run_id", "left"))
     ranked = arrival_rank(rows, ["run_id", "site"])
     offset = F.coalesce(F.col("offset"), F.lit(0))
@@ -84,7 +85,7 @@ def slice_per_site(deduped: DataFrame, searches: DataFrame, key: str = "job_key"
     limit = F.coalesce(F.col("results_wanted"), F.lit(15))
     keep = ((F.col("arrival") >= skip) & (F.col("arrival") < skip + limit) & (limit > 0)
             & ~((F.col("site") == "glassdoor") & (offset >= 900)))
-    return ranked.where(keep).select("run_id", "site", key, "page_no", "pos",
+    return ranked.where(keep).select("run_id", "site", key, "page_no", "pos", *carry,
                                      (F.col("arrival") - skip).cast("int").alias("rank"))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from jobsift.functions.descriptions import description_out, description_text
 from jobsift.functions.emails import extract_emails
-from jobsift.functions.pay import annualize_pay, pay_from_description
+from jobsift.functions.pay import annualize_pay, with_description_pay
 from jobsift.operators import current as cur
 from jobsift.operators import filters
 from jobsift.operators.normalize import normalize_postings
@@ -60,8 +60,8 @@ def extract_emails_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pay_from_description_job(spark: SparkSession, data_dir: str, annual: bool = False) -> DataFrame:
-    posts = distinct_posts(read_job_posts(spark, data_dir))
-    return posts.select(*ARRIVAL_KEY, pay_from_description("description", annual).alias("compensation"))
+    posts = distinct_posts(read_job_posts(spark, data_dir)).select(*ARRIVAL_KEY, "description")
+    return with_description_pay(posts, "description", "compensation", annual).select(*ARRIVAL_KEY, "compensation")
 
 
 def normalize_postings_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -128,7 +128,7 @@ INDEED_PAGE = """struct<data: struct<jobSearch: struct<
     recruit: struct<viewJobUrl: string, detailedSalary: string, workSchedule: string>,
     source: struct<name: string>
   >>>
->>>>"""
+>>>"""
 
 GLASSDOOR_PAGE = """array<struct<errors: array<struct<message: string>>, data: struct<jobListings: struct<
   totalJobsCount: bigint, jobSearchTrackingKey: string,
@@ -144,7 +144,7 @@ GLASSDOOR_PAGE = """array<struct<errors: array<struct<message: string>>, data: s
     job: struct<listingId: string, jobTitleText: string, description: string>,
     overview: struct<shortName: string, squareLogoUrl: string>
   >>>
->>>>>"""
+>>>>"""
 
 GLASSDOOR_DETAIL = """array<struct<errors: array<struct<message: string>>,
   data: struct<jobview: struct<job: struct<description: string>>>>>"""
@@ -160,3 +160,6 @@ NAUKRI_JOB = """struct<jobId: string, title: string, companyName: string, static
   ambitionBoxData: string, vacancy: string>"""
 
 NAUKRI_AMBITION_BOX = "struct<AggregateRating: string, ReviewsCount: string>"
+
+# Any Glassdoor response envelope, keeping only its error messages.
+GLASSDOOR_ENVELOPE = "array<struct<errors: array<struct<message: string>>, data: string>>"

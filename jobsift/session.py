@@ -89,3 +89,15 @@ def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
 def stream_checkpoint_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Checkpoint location of streaming job ``name`` over ``data_dir``."""
     return f"{checkpoint_dir(spark)}/jobsift/{dataset_tag(data_dir)}/{name}"
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    Used where a result feeds several later steps: the plan then refers to
+    the checkpointed data instead of repeating (and re-planning) its whole
+    derivation, and a lost executor does not force recomputing it.  The
+    data lands in the shared checkpoint folder, never on local disk.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
