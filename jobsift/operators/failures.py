@@ -37,21 +37,38 @@ def failure_code(status: Column, error_name: Column, message: Column) -> Column:
             .otherwise("UNKNOWN"))
 
 
-def classify_failures(captures: DataFrame) -> DataFrame:
-    """One row per failed capture with code, retriability and severity."""
-    rows = distinct_captures(captures)
+def failure_columns() -> dict[str, Column]:
+    """Per-capture failure fields: ``failed``, ``message``, ``code``,
+    ``retriable`` and ``severity``.  Row-local, so they serve batch and
+    streaming jobs alike."""
     env_bad, env_text = _glassdoor_envelope_problem()
     failed = (F.col("status").isNull() | ~F.col("status").between(200, 299)
               | F.col("error_name").isNotNull() | F.col("error_message").isNotNull() | env_bad)
     message = F.coalesce(F.col("error_message"), env_text)
-    marked = rows.where(failed).withColumn("message", message)
+    return {"failed": failed, "message": message}
+
+
+def with_failure_code(rows: DataFrame) -> DataFrame:
+    """Add failed, message, code, retriable and severity to capture rows."""
+    marked = rows.withColumns(failure_columns())
     code = failure_code(F.col("status"), F.col("error_name"), F.col("message"))
-    return marked.select(
-        "capture_id", "run_id", "site", "kind", "page_no", code.alias("code"),
-        (code.isin(*RETRIABLE_CODES) | F.coalesce(F.col("status") >= 500, F.lit(False))).alias("retriable"),
-        F.when((F.col("site") == "indeed") & (F.col("kind") == "search"), "error")
-        .otherwise("warning").alias("severity"),
-        F.col("status").alias("status_code"), "message", "fetched_at", "started_at", "job_key")
+    return marked.withColumn("code", F.when(F.col("failed"), code)).withColumns({
+        "retriable": F.col("code").isin(*RETRIABLE_CODES) | F.coalesce(F.col("status") >= 500, F.lit(False)),
+        "severity": F.when((F.col("site") == "indeed") & (F.col("kind") == "search"), "error")
+        .otherwise("warning"),
+    })
+
+
+FAILURE_COLUMNS = ["capture_id", "run_id", "site", "kind", "page_no", "code", "retriable", "severity",
+                   "status_code", "message"]
+
+
+def classify_failures(captures: DataFrame, distinct: bool = True) -> DataFrame:
+    """One row per failed capture with code, retriability and severity."""
+    rows = distinct_captures(captures) if distinct else captures
+    return (with_failure_code(rows).where("failed")
+            .select(*FAILURE_COLUMNS[:-2], F.col("status").alias("status_code"), "message",
+                    "fetched_at", "started_at", "job_key"))
 
 
 REQUEST = ["run_id", "site", "kind", "page_no", "job_key"]

@@ -314,3 +314,13 @@ SELECT run_id, site, page_no, pos, date_posted, title,
        row_number() OVER (ORDER BY run_id, site, date_posted DESC NULLS LAST, title COLLATE en_us, page_no, pos) AS seq
 FROM job_posts
 """
+
+DISTINCT_CAPTURES = "SELECT DISTINCT ON (capture_id) * FROM captures"
+
+SITE_HEALTH = f"""
+WITH c AS (SELECT DISTINCT ON (capture_id) * FROM captures)
+SELECT c.site, to_timestamp(floor(epoch(c.fetched_at) / 900) * 900) AS window_start, count(*) AS requests,
+       count(f.capture_id) AS failed, count(*) FILTER (WHERE f.code = 'RATE_LIMITED') AS rate_limited,
+       count(*) FILTER (WHERE f.code = 'BLOCKED') AS blocked
+FROM c LEFT JOIN {_FAILURES} f USING (capture_id) GROUP BY ALL
+"""
