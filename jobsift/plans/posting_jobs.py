@@ -17,6 +17,7 @@ from jobsift.functions.descriptions import description_out, description_text
 from jobsift.functions.emails import extract_emails
 from jobsift.functions.pay import annualize_pay, with_description_pay
 from jobsift.operators import current as cur
+from jobsift.operators.clusters import duplicate_clusters
 from jobsift.operators import filters
 from jobsift.operators.normalize import normalize_postings
 from jobsift.operators.sequence import dedupe_first_seen, job_key, slice_per_site, sort_postings
@@ -177,6 +178,12 @@ def company_posting_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.company_posting_counts(current(spark, data_dir))
 
 
+def cross_site_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters of current postings that are the same job: shared apply or
+    direct URLs, or equal company, title and city."""
+    return duplicate_clusters(current(spark, data_dir))
+
+
 def pay_bands_by_title_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.pay_bands_by_title(current(spark, data_dir))
 

@@ -324,3 +324,31 @@ SELECT c.site, to_timestamp(floor(epoch(c.fetched_at) / 900) * 900) AS window_st
        count(*) FILTER (WHERE f.code = 'BLOCKED') AS blocked
 FROM c LEFT JOIN {_FAILURES} f USING (capture_id) GROUP BY ALL
 """
+
+def _collapsed(expr: str) -> str:
+    return f"lower({_trim(f"regexp_replace({expr}, '{_WS}+', ' ', 'g')")})"
+
+
+# Connected components by reachability: every node reaches the labels of all
+# nodes of its component through shared links; the least one names it.
+DUPLICATE_CLUSTERS = f"""
+WITH RECURSIVE cur AS {_CURRENT},
+links AS (
+  SELECT site || ':' || posting_key AS node, 'apply' || chr(0) || external_apply_url AS link
+  FROM cur WHERE external_apply_url IS NOT NULL
+  UNION SELECT site || ':' || posting_key, 'direct' || chr(0) || job_url_direct
+  FROM cur WHERE job_url_direct IS NOT NULL
+  UNION SELECT site || ':' || posting_key,
+               'text' || chr(0) || {_collapsed("company")} || chr(0) || {_collapsed("title")}
+               || chr(0) || {_collapsed("location.city")}
+  FROM cur WHERE company IS NOT NULL AND title IS NOT NULL AND location.city IS NOT NULL),
+adjacent AS (SELECT DISTINCT a.node AS a, b.node AS b FROM links a JOIN links b USING (link)),
+reach(node, label) AS (
+  SELECT a, a FROM adjacent WHERE a = b
+  UNION SELECT adjacent.b, reach.label FROM reach JOIN adjacent ON reach.node = adjacent.a),
+comp AS (SELECT node, min(label) AS cluster_id FROM reach GROUP BY node),
+sized AS (SELECT node, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM comp)
+SELECT c.site, c.posting_key, s.cluster_id, s.cluster_size
+FROM cur c JOIN sized s ON s.node = c.site || ':' || c.posting_key
+WHERE s.cluster_size > 1
+"""
