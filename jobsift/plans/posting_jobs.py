@@ -18,6 +18,7 @@ from jobsift.functions.emails import extract_emails
 from jobsift.functions.pay import annualize_pay, with_description_pay
 from jobsift.operators import current as cur
 from jobsift.operators.clusters import duplicate_clusters
+from jobsift.operators.search_answers import answer_searches
 from jobsift.operators import filters
 from jobsift.operators.normalize import normalize_postings
 from jobsift.operators.sequence import dedupe_first_seen, job_key, slice_per_site, sort_postings
@@ -184,6 +185,12 @@ def cross_site_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_clusters(current(spark, data_dir))
 
 
+def search_postings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every saved search answered against the current postings: each
+    search's requested page of postings per site, ranked newest first."""
+    return answer_searches(current(spark, data_dir), read_searches(spark, data_dir))
+
+
 def pay_bands_by_title_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.pay_bands_by_title(current(spark, data_dir))
 
