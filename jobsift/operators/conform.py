@@ -66,8 +66,7 @@ def _posting(values: dict[str, Column]) -> list[Column]:
 
 # ------------------------------------------------------------------ Indeed
 
-def indeed_keys(captures: DataFrame) -> DataFrame:
-    jobs = scans.scan_indeed_pages(captures)
+def indeed_keys(jobs: DataFrame) -> DataFrame:
     return jobs.select(*ROW_KEY, F.col("job.key").alias("id_key"), F.col("job.title").alias("title"))
 
 
@@ -242,17 +241,19 @@ def naukri_fields(jobs: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ all sites
 
-def site_job_rows(captures: DataFrame, searches: DataFrame) -> dict[str, DataFrame]:
+def site_job_rows(captures: DataFrame, searches: DataFrame,
+                  scanned: scans.ScannedCaptures | None = None) -> dict[str, DataFrame]:
     """Scanned job rows of each site with run options (and details) joined."""
+    scanned = scanned or scans.scan_captures(captures)
     options = run_options(searches)
-    cards = join_linkedin_details(scans.scan_linkedin_cards(captures), scans.scan_linkedin_details(captures),
+    cards = join_linkedin_details(scanned.linkedin_cards, scans.scan_linkedin_details(captures),
                                   captures, searches)
-    listings = join_glassdoor_details(scans.scan_glassdoor_pages(captures), scans.scan_glassdoor_details(captures))
+    listings = join_glassdoor_details(scanned.glassdoor_listings, scans.scan_glassdoor_details(captures))
     return {
-        "indeed": scans.scan_indeed_pages(captures).join(options, "run_id", "left"),
+        "indeed": scanned.indeed_jobs.join(options, "run_id", "left"),
         "linkedin": cards.join(options, "run_id", "left"),
         "glassdoor": listings.join(options, "run_id", "left"),
-        "naukri": scans.scan_naukri_pages(captures).join(options, "run_id", "left"),
+        "naukri": scanned.naukri_jobs.join(options, "run_id", "left"),
     }
 
 

@@ -26,9 +26,9 @@ from jobsift.session import materialize
 from jobsift.sources import captures as scans
 
 
-def kept_pages(captures: DataFrame) -> tuple[DataFrame, DataFrame]:
+def kept_pages(scanned: scans.ScannedCaptures) -> tuple[DataFrame, DataFrame]:
     """(capture_id) of the search pages each run used, and each run-site's stop."""
-    status = materialize(scans.scan_page_status(captures))
+    status = materialize(scanned.page_status)
     cut = materialize(cut_page_sequences(status))
     first_capture = status.groupBy("run_id", "site", "page_no").agg(F.min("capture_id").alias("capture_id"))
     kept = cut.where("kept").join(first_capture, ["run_id", "site", "page_no"]).select("capture_id")
@@ -55,13 +55,13 @@ def site_outcomes(searches: DataFrame, captures: DataFrame, stops: DataFrame) ->
                        "place_warning", failed.alias("failed"), serves.alias("serves"))
 
 
-def selected_rows(captures: DataFrame, searches: DataFrame, kept: DataFrame,
+def selected_rows(scanned: scans.ScannedCaptures, searches: DataFrame, kept: DataFrame,
                   outcomes: DataFrame) -> DataFrame:
     """(capture_id, pos) of the rows each run returns, with their rank."""
-    keys = (C.indeed_keys(captures)
-            .unionByName(C.linkedin_keys(scans.scan_linkedin_cards(captures)))
-            .unionByName(C.glassdoor_keys(scans.scan_glassdoor_pages(captures)))
-            .unionByName(C.naukri_keys(scans.scan_naukri_pages(captures))))
+    keys = (C.indeed_keys(scanned.indeed_jobs)
+            .unionByName(C.linkedin_keys(scanned.linkedin_cards))
+            .unionByName(C.glassdoor_keys(scanned.glassdoor_listings))
+            .unionByName(C.naukri_keys(scanned.naukri_jobs)))
     usable = (keys.join(kept, "capture_id", "left_semi")
               .where(F.coalesce(trim_ws("title"), F.lit("")) != "")
               .where((F.col("site") != "glassdoor") | F.col("id_key").isNotNull()))
@@ -72,15 +72,20 @@ def selected_rows(captures: DataFrame, searches: DataFrame, kept: DataFrame,
 
 
 def build_postings(captures: DataFrame, searches: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(postings with valid/reasons columns, site outcomes, failures)."""
-    kept, stops = kept_pages(captures)
+    """(postings with valid/reasons columns, site outcomes, failures).
+
+    Each site's search pages are parsed once and kept; page status, the
+    selection of rows and the derived fields all read the parsed pages.
+    """
+    scanned = scans.scan_captures(captures, materialize)
+    kept, stops = kept_pages(scanned)
     outcomes = materialize(site_outcomes(searches, captures, stops))
-    chosen = materialize(selected_rows(captures, searches, kept, outcomes))
+    chosen = materialize(selected_rows(scanned, searches, kept, outcomes))
     options = C.run_options(searches)
-    indeed = scans.scan_indeed_pages(captures).join(chosen, ["capture_id", "pos"])
-    cards = scans.scan_linkedin_cards(captures).join(chosen, ["capture_id", "pos"])
-    listings = scans.scan_glassdoor_pages(captures).join(chosen, ["capture_id", "pos"])
-    naukri = scans.scan_naukri_pages(captures).join(chosen, ["capture_id", "pos"])
+    indeed = scanned.indeed_jobs.join(chosen, ["capture_id", "pos"])
+    cards = scanned.linkedin_cards.join(chosen, ["capture_id", "pos"])
+    listings = scanned.glassdoor_listings.join(chosen, ["capture_id", "pos"])
+    naukri = scanned.naukri_jobs.join(chosen, ["capture_id", "pos"])
     cards = join_linkedin_details(cards, scans.scan_linkedin_details(captures), captures, searches)
     listings = join_glassdoor_details(listings, scans.scan_glassdoor_details(captures))
     parts = [C.indeed_fields(indeed.join(options, "run_id", "left")),

@@ -8,6 +8,9 @@ read in Arrow-batched Python (see jobsift.functions.html).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +28,11 @@ def succeeded() -> Column:
 
 
 def captures_of(captures: DataFrame, site: str, kind: str) -> DataFrame:
-    """Distinct captures of one site and kind (filters reach the Parquet scan)."""
+    """Distinct captures of one site and kind (filters reach the Parquet scan).
+
+    The (site, kind) slices are disjoint, so deduplicating each slice where
+    it is parsed shuffles every capture once in all.
+    """
     return distinct_captures(captures.where((F.col("site") == site) & (F.col("kind") == kind)))
 
 
@@ -46,7 +53,12 @@ def indeed_pages(captures: DataFrame) -> DataFrame:
 def scan_indeed_pages(captures: DataFrame) -> DataFrame:
     """One row per non-null job of a usable Indeed page, with its 0-based
     position among the page's non-null jobs and the page's next cursor."""
-    pages = indeed_pages(captures).where(succeeded() & F.col("parsed"))
+    return indeed_jobs(indeed_pages(captures))
+
+
+def indeed_jobs(pages: DataFrame) -> DataFrame:
+    """The job rows of parsed Indeed pages (see ``scan_indeed_pages``)."""
+    pages = pages.where(succeeded() & F.col("parsed"))
     return pages.select("capture_id", "run_id", "site", "page_no", "next_cursor",
                         F.posexplode("jobs").alias("pos", "job"))
 
@@ -83,7 +95,12 @@ def scan_glassdoor_pages(captures: DataFrame) -> DataFrame:
 
     A page whose first envelope is missing or carries errors gives no rows.
     """
-    pages = glassdoor_pages(captures).where(
+    return glassdoor_listings(glassdoor_pages(captures))
+
+
+def glassdoor_listings(pages: DataFrame) -> DataFrame:
+    """The listing rows of parsed Glassdoor pages (see ``scan_glassdoor_pages``)."""
+    pages = pages.where(
         succeeded() & F.col("parsed") & F.col("envelope_error").isNull())
     rows = pages.select("capture_id", "run_id", "site", "page_no", "total_jobs", "next_cursor",
                         F.posexplode("jobs").alias("pos", "listing"))
@@ -140,7 +157,12 @@ def scan_naukri_pages(captures: DataFrame) -> DataFrame:
     Elements are read one by one, so an unreadable element (null, text, a
     number or broken JSON) is flagged without touching its neighbours.
     """
-    pages = naukri_pages(captures).where(succeeded() & F.col("parsed"))
+    return naukri_jobs(naukri_pages(captures))
+
+
+def naukri_jobs(pages: DataFrame) -> DataFrame:
+    """The job element rows of parsed Naukri pages (see ``scan_naukri_pages``)."""
+    pages = pages.where(succeeded() & F.col("parsed"))
     rows = pages.select("capture_id", "run_id", "site", "page_no", "total_jobs",
                         F.posexplode("jobs").alias("pos", "element"))
     readable = F.json_object_keys("element").isNotNull()
@@ -174,7 +196,12 @@ def linkedin_card_pages(captures: DataFrame) -> DataFrame:
 
 def scan_linkedin_cards(captures: DataFrame) -> DataFrame:
     """One row per kept job card of a usable LinkedIn search page."""
-    pages = linkedin_card_pages(captures).where(succeeded()).select(
+    return linkedin_cards_of(linkedin_card_pages(captures))
+
+
+def linkedin_cards_of(pages: DataFrame) -> DataFrame:
+    """The card rows of LinkedIn search pages, read in Arrow batches."""
+    pages = pages.where(succeeded()).select(
         "capture_id", "run_id", "site", "page_no", "body")
     return pages.mapInPandas(_cards_of_pages, CARD_SCHEMA)
 
@@ -219,6 +246,13 @@ def html_description_parts(markup: pd.Series) -> pd.DataFrame:
 def scan_page_status(captures: DataFrame) -> DataFrame:
     """One status row per search capture of every site: failed flag, number
     of jobs its scan emits, next cursor and error text."""
+    return page_status_of(indeed_pages(captures), glassdoor_pages(captures), naukri_pages(captures),
+                          linkedin_card_pages(captures), scan_linkedin_cards(captures))
+
+
+def page_status_of(indeed: DataFrame, gd: DataFrame, nk: DataFrame, li_pages: DataFrame,
+                   li_cards: DataFrame) -> DataFrame:
+    """Page status from each site's parsed pages (and LinkedIn's cards)."""
     def status(pages: DataFrame, n_jobs: Column, parsed: Column, extra_error: Column | None,
                cursor: Column | None) -> DataFrame:
         bad_request = (F.col("status").isNull() | ~F.col("status").between(200, 299)
@@ -234,14 +268,54 @@ def scan_page_status(captures: DataFrame) -> DataFrame:
             (cursor if cursor is not None else F.lit(None).cast("string")).alias("next_cursor"),
             error.alias("error"))
 
-    indeed = indeed_pages(captures)
     indeed_status = status(indeed, F.size("jobs"), F.col("parsed"), None, F.col("next_cursor"))
-    gd = glassdoor_pages(captures)
     gd_status = status(gd, F.size("jobs"), F.col("parsed"), F.col("envelope_error"), F.col("next_cursor"))
-    nk = naukri_pages(captures)
     nk_status = status(nk, F.coalesce(F.size("jobs"), F.lit(0)), F.col("parsed"), None, None)
-    li_pages = linkedin_card_pages(captures)
-    li_counts = scan_linkedin_cards(captures).groupBy("capture_id").agg(F.count(F.lit(1)).alias("_n"))
-    li = li_pages.join(li_counts, "capture_id", "left")
+    li_counts = li_cards.groupBy("capture_id").agg(F.count(F.lit(1)).alias("_n"))
+    li = li_pages.drop("body").join(li_counts, "capture_id", "left")
     li_status = status(li, F.col("_n"), F.lit(True), None, None)
     return indeed_status.unionByName(gd_status).unionByName(nk_status).unionByName(li_status)
+
+
+# ---------------------------------------------------------------- parsed once
+
+@dataclass(frozen=True)
+class ScannedCaptures:
+    """Each site's search pages parsed once, for jobs that use them several
+    times (page status, keys, fields).  Bodies are not kept: page frames
+    hold the parsed shapes only."""
+    captures: DataFrame
+    indeed_pages: DataFrame
+    glassdoor_pages: DataFrame
+    naukri_pages: DataFrame
+    linkedin_pages: DataFrame
+    linkedin_cards: DataFrame
+
+    @property
+    def indeed_jobs(self) -> DataFrame:
+        return indeed_jobs(self.indeed_pages)
+
+    @property
+    def glassdoor_listings(self) -> DataFrame:
+        return glassdoor_listings(self.glassdoor_pages)
+
+    @property
+    def naukri_jobs(self) -> DataFrame:
+        return naukri_jobs(self.naukri_pages)
+
+    @property
+    def page_status(self) -> DataFrame:
+        return page_status_of(self.indeed_pages, self.glassdoor_pages, self.naukri_pages,
+                              self.linkedin_pages, self.linkedin_cards)
+
+
+def scan_captures(captures: DataFrame, keep: Callable[[DataFrame], DataFrame] = lambda df: df) -> ScannedCaptures:
+    """Parse every site's search pages once; ``keep`` stores each parsed
+    frame (a checkpoint in batch builds) so later steps reuse it."""
+    return ScannedCaptures(
+        captures=captures,
+        indeed_pages=keep(indeed_pages(captures)),
+        glassdoor_pages=keep(glassdoor_pages(captures)),
+        naukri_pages=keep(naukri_pages(captures)),
+        linkedin_pages=linkedin_card_pages(captures),
+        linkedin_cards=keep(scan_linkedin_cards(captures)))
