@@ -1,0 +1,26 @@
+"""Joins against a side whose size is checked before it is broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+# The most rows a checked side may hold to be copied to every task.  The
+# sides joined this way are narrow (a few short columns).
+BROADCAST_ROWS = 2_000_000
+
+
+def join_checked(big: DataFrame, small: DataFrame, on: str | list[str], how: str = "inner",
+                 max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Join ``small`` onto ``big``.
+
+    ``small`` is computed once (kept in executor memory and disk) and
+    counted: at most ``max_rows`` rows are broadcast, so ``big`` is joined
+    where it lies without a shuffle; a larger side is joined by shuffling
+    both on the keys, where adaptive execution splits skewed keys.
+    """
+    kept = small.persist()
+    if kept.count() <= max_rows:
+        kept = F.broadcast(kept)
+    return big.join(kept, on, how)
