@@ -159,8 +159,13 @@ def posting_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "site", "posting_key", "version", "title", "compensation", "valid_from", "valid_to", "captures")
 
 
-def current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cur.current_postings(read_job_posts(spark, data_dir))
+def current(spark: SparkSession, data_dir: str, fields: list[str] | None = None) -> DataFrame:
+    """Current postings carrying only ``fields`` (all when None)."""
+    return cur.current_postings(read_job_posts(spark, data_dir), fields)
+
+
+SEARCHED_FIELDS = ["id", "title", "company", "company_url", "job_url", "location", "is_remote",
+                   "description", "job_type", "skills", "compensation", "date_posted", "metadata"]
 
 
 def new_postings_per_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,31 +181,33 @@ def expired_postings_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def company_posting_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.company_posting_counts(current(spark, data_dir))
+    return reports.company_posting_counts(
+        current(spark, data_dir, ["company", "is_remote", "compensation"]))
 
 
 def cross_site_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters of current postings that are the same job: shared apply or
     direct URLs, or equal company, title and city."""
-    return duplicate_clusters(current(spark, data_dir))
+    return duplicate_clusters(current(
+        spark, data_dir, ["external_apply_url", "job_url_direct", "company", "title", "location"]))
 
 
 def search_postings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved search answered against the current postings: each
     search's requested page of postings per site, ranked newest first."""
-    return answer_searches(current(spark, data_dir), read_searches(spark, data_dir))
+    return answer_searches(current(spark, data_dir, SEARCHED_FIELDS), read_searches(spark, data_dir))
 
 
 def pay_bands_by_title_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.pay_bands_by_title(current(spark, data_dir))
+    return reports.pay_bands_by_title(current(spark, data_dir, ["title", "compensation"]))
 
 
 def skills_demand_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.skills_demand(current(spark, data_dir))
+    return reports.skills_demand(current(spark, data_dir, ["skills"]))
 
 
 def postings_by_location_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.postings_by_location(current(spark, data_dir))
+    return reports.postings_by_location(current(spark, data_dir, ["location", "is_remote"]))
 
 
 def remote_share_by_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
