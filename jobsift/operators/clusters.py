@@ -91,6 +91,9 @@ def duplicate_clusters(postings: DataFrame) -> DataFrame:
     """
     components = connected_components(shared_links(posting_links(postings)))
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
-    nodes = postings.select("site", "posting_key", F.concat_ws(":", "site", "posting_key").alias("node"))
-    return (nodes.join(components, "node").join(sizes.where("cluster_size > 1"), "component")
-            .select("site", "posting_key", F.col("component").alias("cluster_id"), "cluster_size"))
+    # Site names hold no ':', so the node splits back at its first ':'.
+    site = F.substring_index("node", ":", 1)
+    posting_key = F.col("node").substr(F.length(site) + 2, F.length("node"))
+    return (components.join(sizes.where("cluster_size > 1"), "component")
+            .select(site.alias("site"), posting_key.alias("posting_key"),
+                    F.col("component").alias("cluster_id"), "cluster_size"))
