@@ -88,3 +88,13 @@ def test_chain_hot_link_and_odd_text(spark):
     assert got == brute_force(rows)
     assert ("indeed", "c000", "indeed:c000", 40) in got
     assert ("linkedin", "t3", "linkedin:t3", 2) not in got
+
+
+def test_clusters_do_not_depend_on_partitioning(spark, data_root):
+    from jobsift.operators.current import current_postings
+    from jobsift.sources.tables import read_job_posts
+    posts = read_job_posts(spark, f"{data_root}/odd")
+    one = duplicate_clusters(current_postings(posts.coalesce(1)))
+    many = duplicate_clusters(current_postings(posts.repartition(13, "title")))
+    assert sorted(map(tuple, one.collect())) == sorted(map(tuple, many.collect()))
+    assert one.count() > 0
