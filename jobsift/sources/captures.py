@@ -28,26 +28,33 @@ def succeeded() -> Column:
 
 
 def captures_of(captures: DataFrame, site: str, kind: str) -> DataFrame:
-    """Distinct captures of one site and kind (filters reach the Parquet scan).
+    """Distinct captures of one site and kind (filters reach the Parquet scan)."""
+    return distinct_captures(slice_of(captures, site, kind))
 
-    The (site, kind) slices are disjoint, so deduplicating each slice where
-    it is parsed shuffles every capture once in all.
+
+def slice_of(captures: DataFrame, site: str, kind: str) -> DataFrame:
+    """Captures of one site and kind, repeated deliveries included.
+
+    Scans parse a slice first and drop repeated deliveries from the parsed
+    rows: copies of a capture are equal, so their parses are equal too, and
+    the shuffle then moves the parsed fields instead of whole bodies.
     """
-    return distinct_captures(captures.where((F.col("site") == site) & (F.col("kind") == kind)))
+    return captures.where((F.col("site") == site) & (F.col("kind") == kind))
 
 
 # ---------------------------------------------------------------- Indeed
 
 def indeed_pages(captures: DataFrame) -> DataFrame:
     """Indeed search captures with the parsed page and its non-null jobs."""
-    pages = captures_of(captures, "indeed", "search").withColumn(
+    pages = slice_of(captures, "indeed", "search").withColumn(
         "_page", F.from_json("body", schemas.INDEED_PAGE))
     search = F.col("_page.data.jobSearch")
     return pages.select(
         "capture_id", "run_id", "site", "page_no", "status", "error_name", "error_message",
         search.isNotNull().alias("parsed"),
         search["pageInfo"]["nextCursor"].alias("next_cursor"),
-        F.filter(F.transform(search["results"], lambda r: r["job"]), lambda j: j.isNotNull()).alias("jobs"))
+        F.filter(F.transform(search["results"], lambda r: r["job"]), lambda j: j.isNotNull()).alias("jobs")
+    ).dropDuplicates(["capture_id"])
 
 
 def scan_indeed_pages(captures: DataFrame) -> DataFrame:
@@ -76,7 +83,7 @@ def envelope_errors(env: Column) -> Column:
 
 
 def glassdoor_pages(captures: DataFrame) -> DataFrame:
-    pages = captures_of(captures, "glassdoor", "search").withColumn(
+    pages = slice_of(captures, "glassdoor", "search").withColumn(
         "_env", glassdoor_envelope(F.col("body"), schemas.GLASSDOOR_PAGE))
     listings = F.col("_env.data.jobListings")
     cursor = F.get(F.filter(listings["paginationCursors"],
@@ -87,7 +94,7 @@ def glassdoor_pages(captures: DataFrame) -> DataFrame:
         envelope_errors(F.col("_env")).alias("envelope_error"),
         listings["totalJobsCount"].alias("total_jobs"),
         cursor.alias("next_cursor"),
-        F.filter(listings["jobListings"], lambda x: x.isNotNull()).alias("jobs"))
+        F.filter(listings["jobListings"], lambda x: x.isNotNull()).alias("jobs")).dropDuplicates(["capture_id"])
 
 
 def scan_glassdoor_pages(captures: DataFrame) -> DataFrame:
@@ -116,7 +123,7 @@ def glassdoor_listings(pages: DataFrame) -> DataFrame:
 def scan_glassdoor_details(captures: DataFrame) -> DataFrame:
     """The trimmed full description of each Glassdoor detail capture, and a
     warning carrying the response's errors or the failed request."""
-    details = captures_of(captures, "glassdoor", "detail").withColumn(
+    details = slice_of(captures, "glassdoor", "detail").withColumn(
         "_env", glassdoor_envelope(F.col("body"), schemas.GLASSDOOR_DETAIL))
     ok = succeeded()
     text = trimmed_or_null(F.col("_env.data.jobview.job.description"))
@@ -124,12 +131,13 @@ def scan_glassdoor_details(captures: DataFrame) -> DataFrame:
     return details.select(
         "capture_id", "run_id", "job_key",
         F.when(ok & numeric, text).alias("description"),
-        F.when(~ok, F.lit("detail fetch failed")).otherwise(envelope_errors(F.col("_env"))).alias("warning"))
+        F.when(~ok, F.lit("detail fetch failed")).otherwise(envelope_errors(F.col("_env"))).alias("warning")
+    ).dropDuplicates(["capture_id"])
 
 
 def scan_glassdoor_locations(captures: DataFrame) -> DataFrame:
     """The first candidate of each Glassdoor place lookup (lowest capture_id per run)."""
-    looks = captures_of(captures, "glassdoor", "location")
+    looks = slice_of(captures, "glassdoor", "location")
     first = looks.groupBy("run_id").agg(F.min_by(F.struct(
         "capture_id", "status", "error_name", "body"), F.col("capture_id")).alias("_c"))
     cand = F.get(F.from_json(F.col("_c.body"), schemas.GLASSDOOR_LOCATION), 0)
@@ -141,14 +149,14 @@ def scan_glassdoor_locations(captures: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- Naukri
 
 def naukri_pages(captures: DataFrame) -> DataFrame:
-    pages = captures_of(captures, "naukri", "search").withColumn(
+    pages = slice_of(captures, "naukri", "search").withColumn(
         "_page", F.from_json("body", schemas.NAUKRI_PAGE))
     total = F.col("_page.totalJobs")
     return pages.select(
         "capture_id", "run_id", "site", "page_no", "status", "error_name", "error_message",
         (F.json_object_keys("body").isNotNull()).alias("parsed"),
         F.when(total.rlike(r"^\d+$"), total.try_cast("bigint")).alias("total_jobs"),
-        F.col("_page.jobDetails").alias("jobs"))
+        F.col("_page.jobDetails").alias("jobs")).dropDuplicates(["capture_id"])
 
 
 def scan_naukri_pages(captures: DataFrame) -> DataFrame:
@@ -190,7 +198,8 @@ def _cards_of_pages(batches):
 
 
 def linkedin_card_pages(captures: DataFrame) -> DataFrame:
-    return captures_of(captures, "linkedin", "search").select(
+    """LinkedIn search captures with their bodies, repeated deliveries included."""
+    return slice_of(captures, "linkedin", "search").select(
         "capture_id", "run_id", "site", "page_no", "status", "error_name", "error_message", "body")
 
 
@@ -203,7 +212,7 @@ def linkedin_cards_of(pages: DataFrame) -> DataFrame:
     """The card rows of LinkedIn search pages, read in Arrow batches."""
     pages = pages.where(succeeded()).select(
         "capture_id", "run_id", "site", "page_no", "body")
-    return pages.mapInPandas(_cards_of_pages, CARD_SCHEMA)
+    return pages.mapInPandas(_cards_of_pages, CARD_SCHEMA).dropDuplicates(["capture_id", "pos"])
 
 
 DETAIL_SCHEMA = ("capture_id bigint, run_id string, job_key string, description_html string, "
@@ -226,9 +235,9 @@ def linkedin_detail_ok() -> Column:
 def scan_linkedin_details(captures: DataFrame) -> DataFrame:
     """Description markup, criteria, logo and apply code of each good
     LinkedIn detail page (sign-up redirects and failures excluded)."""
-    pages = captures_of(captures, "linkedin", "detail").where(linkedin_detail_ok()).select(
+    pages = slice_of(captures, "linkedin", "detail").where(linkedin_detail_ok()).select(
         "capture_id", "run_id", "job_key", "body")
-    return pages.mapInPandas(_details_of_pages, DETAIL_SCHEMA)
+    return pages.mapInPandas(_details_of_pages, DETAIL_SCHEMA).dropDuplicates(["capture_id"])
 
 
 # ---------------------------------------------------------------- HTML parts
@@ -272,7 +281,7 @@ def page_status_of(indeed: DataFrame, gd: DataFrame, nk: DataFrame, li_pages: Da
     gd_status = status(gd, F.size("jobs"), F.col("parsed"), F.col("envelope_error"), F.col("next_cursor"))
     nk_status = status(nk, F.coalesce(F.size("jobs"), F.lit(0)), F.col("parsed"), None, None)
     li_counts = li_cards.groupBy("capture_id").agg(F.count(F.lit(1)).alias("_n"))
-    li = li_pages.drop("body").join(li_counts, "capture_id", "left")
+    li = li_pages.drop("body").dropDuplicates(["capture_id"]).join(li_counts, "capture_id", "left")
     li_status = status(li, F.col("_n"), F.lit(True), None, None)
     return indeed_status.unionByName(gd_status).unionByName(nk_status).unionByName(li_status)
 
