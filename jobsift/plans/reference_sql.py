@@ -352,3 +352,14 @@ SELECT c.site, c.posting_key, s.cluster_id, s.cluster_size
 FROM cur c JOIN sized s ON s.node = c.site || ':' || c.posting_key
 WHERE s.cluster_size > 1
 """
+
+# Every address in the raw description, left to right, repeats dropped with
+# the first kept (case-sensitive).  The greedy top-level domain always ends
+# before a non-letter, so the pattern needs no look-ahead here.
+EXTRACTED_EMAILS = f"""
+SELECT run_id, site, page_no, pos,
+       CASE WHEN description IS NULL THEN []::VARCHAR[]
+            ELSE list_filter(m, lambda x, i: list_position(m, x) = i) END AS emails
+FROM (SELECT *, regexp_extract_all(description, '[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\\.[a-zA-Z]{{2,}}') AS m
+      FROM {_DISTINCT_POSTS})
+"""
