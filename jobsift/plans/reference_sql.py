@@ -363,3 +363,33 @@ SELECT run_id, site, page_no, pos,
 FROM (SELECT *, regexp_extract_all(description, '[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\\.[a-zA-Z]{{2,}}') AS m
       FROM {_DISTINCT_POSTS})
 """
+
+# Readable job elements (JSON objects) of usable Naukri search pages, with
+# their place among all the page's elements.
+_NAUKRI_JOBS = """(
+  WITH pages AS (
+    SELECT DISTINCT ON (capture_id) capture_id, body FROM captures
+    WHERE site = 'naukri' AND kind = 'search' AND status BETWEEN 200 AND 299 AND error_name IS NULL
+      AND json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.jobDetails') = 'ARRAY'),
+  els AS (
+    SELECT capture_id, unnest(range(CAST(json_array_length(body, '$.jobDetails') AS BIGINT))) AS pos, body
+    FROM pages)
+  SELECT capture_id, CAST(pos AS INTEGER) AS pos, json_extract(body, '$.jobDetails[' || pos || ']') AS el
+  FROM els WHERE json_type(json_extract(body, '$.jobDetails[' || pos || ']')) = 'OBJECT')"""
+
+NAUKRI_SKILLS = f"""
+WITH tags AS (
+  SELECT capture_id, pos, json_extract_string(el, '$.jobId') AS job_id,
+         CASE WHEN json_type(el, '$.tagsAndSkills') = 'ARRAY'
+              THEN CAST(json_extract_string(el, '$.tagsAndSkills[*]') AS VARCHAR[])
+              WHEN json_type(el, '$.tagsAndSkills') = 'VARCHAR'
+              THEN string_split(json_extract_string(el, '$.tagsAndSkills'), ',') END AS items
+  FROM {_NAUKRI_JOBS}),
+clean AS (
+  SELECT capture_id, pos, job_id,
+         list_filter(list_transform(items, lambda s: {_trim("s")}), lambda s: s IS NOT NULL AND s <> '') AS l
+  FROM tags)
+SELECT capture_id, pos, job_id,
+       CASE WHEN len(l) > 0 THEN list_filter(l, lambda x, i: list_position(l, x) = i) END AS skills
+FROM clean
+"""
