@@ -393,3 +393,20 @@ SELECT capture_id, pos, job_id,
        CASE WHEN len(l) > 0 THEN list_filter(l, lambda x, i: list_position(l, x) = i) END AS skills
 FROM clean
 """
+
+NAUKRI_WORK_MODES = f"""
+WITH j AS (
+  SELECT capture_id, pos, json_extract_string(el, '$.jobId') AS job_id,
+         json_extract_string(el, '$.title') AS title, json_extract_string(el, '$.jobDescription') AS d,
+         json_extract_string(list_filter(CAST(json_extract(el, '$.placeholders[*]') AS JSON[]),
+                                         lambda p: lower(json_extract_string(p, '$.type')) = 'location')[1],
+                             '$.label') AS loc
+  FROM {_NAUKRI_JOBS}),
+t AS (SELECT *, lower(coalesce(loc, '') || ' ' || coalesce(title, '') || ' ' || coalesce(d, '')) AS txt FROM j)
+SELECT capture_id, pos, job_id,
+       CASE WHEN contains(txt, 'hybrid') THEN 'Hybrid'
+            WHEN contains(txt, 'remote') OR contains(txt, 'work from home') OR contains(txt, 'wfh') THEN 'Remote'
+            WHEN d IS NULL OR d = '' THEN NULL
+            ELSE 'Work from office' END AS work_from_home_type
+FROM t
+"""
