@@ -410,3 +410,22 @@ SELECT capture_id, pos, job_id,
             ELSE 'Work from office' END AS work_from_home_type
 FROM t
 """
+
+NAUKRI_PAGE_JOBS = """
+WITH pages AS (
+  SELECT DISTINCT ON (capture_id) capture_id, run_id, page_no, body FROM captures
+  WHERE site = 'naukri' AND kind = 'search' AND status BETWEEN 200 AND 299 AND error_name IS NULL
+    AND json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.jobDetails') = 'ARRAY'),
+els AS (
+  SELECT capture_id, run_id, page_no, body,
+         unnest(range(CAST(json_array_length(body, '$.jobDetails') AS BIGINT))) AS pos
+  FROM pages),
+e AS (SELECT *, json_extract(body, '$.jobDetails[' || pos || ']') AS el,
+             json_extract_string(body, '$.totalJobs') AS total FROM els)
+SELECT capture_id, run_id, page_no, CAST(pos AS INTEGER) AS pos,
+       coalesce(json_type(el) = 'OBJECT', false) AS readable,
+       CASE WHEN json_type(el) = 'OBJECT' THEN json_extract_string(el, '$.jobId') END AS job_id,
+       CASE WHEN json_type(el) = 'OBJECT' THEN json_extract_string(el, '$.title') END AS title,
+       CASE WHEN regexp_full_match(total, '[0-9]+') THEN TRY_CAST(total AS BIGINT) END AS total_jobs
+FROM e
+"""
