@@ -429,3 +429,27 @@ SELECT capture_id, run_id, page_no, CAST(pos AS INTEGER) AS pos,
        CASE WHEN regexp_full_match(total, '[0-9]+') THEN TRY_CAST(total AS BIGINT) END AS total_jobs
 FROM e
 """
+
+# Non-null jobs of usable Indeed search pages; the two unnests run side by
+# side, pairing each job with its place.
+INDEED_PAGE_JOBS = r"""
+WITH pages AS (
+  SELECT DISTINCT ON (capture_id) capture_id, run_id, page_no, body FROM captures
+  WHERE site = 'indeed' AND kind = 'search' AND status BETWEEN 200 AND 299 AND error_name IS NULL
+    AND json_valid(body) AND json_type(body, '$.data.jobSearch') = 'OBJECT'),
+jobs AS (
+  SELECT capture_id, run_id, page_no,
+         CASE WHEN json_type(body, '$.data.jobSearch.pageInfo.nextCursor') NOT IN ('OBJECT', 'ARRAY', 'NULL')
+              THEN json_extract_string(body, '$.data.jobSearch.pageInfo.nextCursor') END AS next_cursor,
+         list_filter(list_transform(CASE WHEN json_type(body, '$.data.jobSearch.results') = 'ARRAY'
+                                         THEN CAST(json_extract(body, '$.data.jobSearch.results[*]') AS JSON[]) END,
+                                    lambda r: json_extract(r, '$.job')),
+                     lambda j: json_type(j) = 'OBJECT') AS js
+  FROM pages),
+rows AS (SELECT capture_id, run_id, page_no, next_cursor, unnest(js) AS j, unnest(range(len(js))) AS pos FROM jobs)
+SELECT capture_id, run_id, page_no, CAST(pos AS INTEGER) AS pos,
+       json_extract_string(j, '$.key') AS job_key, json_extract_string(j, '$.title') AS title,
+       CASE WHEN json_type(j, '$.datePublished') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(j, '$.datePublished') AS BIGINT) END AS date_published,
+       next_cursor
+FROM rows
+"""
