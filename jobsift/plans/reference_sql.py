@@ -453,3 +453,32 @@ SELECT capture_id, run_id, page_no, CAST(pos AS INTEGER) AS pos,
        next_cursor
 FROM rows
 """
+
+# Listings of usable Glassdoor search pages: envelope 0 must be an object
+# without errors; the next cursor is the one numbered page_no + 1.
+GLASSDOOR_PAGE_LISTINGS = f"""
+WITH pages AS (
+  SELECT DISTINCT ON (capture_id) capture_id, run_id, page_no, json_extract(body, '$[0]') AS env FROM captures
+  WHERE site = 'glassdoor' AND kind = 'search' AND status BETWEEN 200 AND 299 AND error_name IS NULL
+    AND json_valid(body) AND json_type(body) = 'ARRAY'),
+ok AS (
+  SELECT * FROM pages
+  WHERE json_type(env) = 'OBJECT'
+    AND coalesce(json_array_length(env, '$.errors'), 0) = 0),
+lists AS (
+  SELECT capture_id, run_id, page_no, env,
+         list_filter(CASE WHEN json_type(env, '$.data.jobListings.jobListings') = 'ARRAY'
+                          THEN CAST(json_extract(env, '$.data.jobListings.jobListings[*]') AS JSON[]) END,
+                     lambda x: json_type(x) = 'OBJECT') AS ls,
+         list_filter(CASE WHEN json_type(env, '$.data.jobListings.paginationCursors') = 'ARRAY'
+                          THEN CAST(json_extract(env, '$.data.jobListings.paginationCursors[*]') AS JSON[]) END,
+                     lambda c: TRY_CAST(json_extract_string(c, '$.pageNumber') AS INTEGER) = page_no + 1) AS cs
+  FROM ok),
+rows AS (SELECT *, unnest(ls) AS l, unnest(range(len(ls))) AS pos FROM lists)
+SELECT capture_id, run_id, page_no, CAST(pos AS INTEGER) AS pos,
+       nullif({_trim("json_extract_string(l, '$.jobview.job.listingId')")}, '') AS listing_id,
+       coalesce(json_extract_string(l, '$.jobview.job.jobTitleText'), json_extract_string(l, '$.jobview.header.jobTitleText')) AS title,
+       CASE WHEN json_type(env, '$.data.jobListings.totalJobsCount') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(env, '$.data.jobListings.totalJobsCount') AS BIGINT) END AS total_jobs,
+       json_extract_string(cs[1], '$.cursor') AS next_cursor
+FROM rows
+"""
