@@ -482,3 +482,24 @@ SELECT capture_id, run_id, page_no, CAST(pos AS INTEGER) AS pos,
        json_extract_string(cs[1], '$.cursor') AS next_cursor
 FROM rows
 """
+
+# Full descriptions of Glassdoor detail captures, with the response's errors
+# or a failed request (a missing status included) as the warning.
+GLASSDOOR_DETAILS = f"""
+WITH d AS (
+  SELECT DISTINCT ON (capture_id) capture_id, run_id, job_key, status, error_name,
+         CASE WHEN json_valid(body) AND json_type(body) = 'ARRAY' THEN json_extract(body, '$[0]') END AS env
+  FROM captures WHERE site = 'glassdoor' AND kind = 'detail'),
+m AS (
+  SELECT *, coalesce(status BETWEEN 200 AND 299 AND error_name IS NULL, false) AS ok,
+         CASE WHEN json_type(env, '$.errors') = 'ARRAY'
+              THEN list_transform(CAST(json_extract(env, '$.errors[*]') AS JSON[]),
+                                  lambda e: coalesce(json_extract_string(e, '$.message'), '')) END AS msgs,
+         {_trim("json_extract_string(env, '$.data.jobview.job.description')")} AS text
+  FROM d)
+SELECT capture_id, run_id, job_key,
+       CASE WHEN ok AND regexp_full_match(coalesce(job_key, ''), '[0-9]+') AND text <> '' THEN text END AS description,
+       CASE WHEN NOT ok THEN 'detail fetch failed'
+            WHEN len(msgs) > 0 THEN array_to_string(msgs, '; ') END AS warning
+FROM m
+"""

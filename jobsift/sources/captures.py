@@ -23,8 +23,9 @@ from jobsift.sources.tables import distinct_captures
 
 
 def succeeded() -> Column:
-    """The request got a 2xx answer and raised no error."""
-    return F.col("status").between(200, 299) & F.col("error_name").isNull()
+    """The request got a 2xx answer and raised no error; a missing status
+    counts as a failure, so the flag is never null."""
+    return F.coalesce(F.col("status").between(200, 299), F.lit(False)) & F.col("error_name").isNull()
 
 
 def captures_of(captures: DataFrame, site: str, kind: str) -> DataFrame:
