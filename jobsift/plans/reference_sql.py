@@ -503,3 +503,26 @@ SELECT capture_id, run_id, job_key,
             WHEN len(msgs) > 0 THEN array_to_string(msgs, '; ') END AS warning
 FROM m
 """
+
+# The place each Glassdoor run searched.  Warning texts are free wording, so
+# only the id and type are stated; a run with any problem has neither.
+GLASSDOOR_SEARCH_PLACES = f"""
+WITH wants AS (
+  SELECT run_id, is_remote, location FROM searches
+  WHERE sites IS NULL OR list_contains(sites, 'glassdoor')),
+looks AS (
+  SELECT DISTINCT ON (run_id) run_id, capture_id, status, error_name,
+         CASE WHEN json_valid(body) AND json_type(body) = 'ARRAY' THEN json_extract(body, '$[0]') END AS c
+  FROM captures WHERE site = 'glassdoor' AND kind = 'location' ORDER BY run_id, capture_id),
+r AS (
+  SELECT w.run_id, coalesce(w.is_remote, false) OR coalesce({_trim("w.location")}, '') = '' AS anywhere,
+         l.capture_id IS NOT NULL AND coalesce(l.status BETWEEN 200 AND 299, false) AND l.error_name IS NULL AS ok,
+         CASE upper({_trim("json_extract_string(l.c, '$.locationType')")}) WHEN 'C' THEN 'CITY' WHEN 'CITY' THEN 'CITY' WHEN 'S' THEN 'STATE'
+              WHEN 'STATE' THEN 'STATE' WHEN 'N' THEN 'COUNTRY' WHEN 'COUNTRY' THEN 'COUNTRY' END AS t,
+         nullif({_trim("json_extract_string(l.c, '$.locationId')")}, '') AS id
+  FROM wants w LEFT JOIN looks l USING (run_id))
+SELECT run_id,
+       CASE WHEN anywhere THEN '11047' WHEN ok AND t IS NOT NULL AND regexp_full_match(coalesce(id, ''), '[0-9]+') THEN id END AS location_id,
+       CASE WHEN anywhere THEN 'STATE' WHEN ok AND t IS NOT NULL AND regexp_full_match(coalesce(id, ''), '[0-9]+') THEN t END AS location_type
+FROM r
+"""
