@@ -4,14 +4,20 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.llm.chunk_reuse import encode_documents
+from jobsift.llm.languages import label_languages, train_languages
+from jobsift.llm.line_dedup import drop_repeated_lines
+from jobsift.llm.mixing import mix_sources
 from jobsift.llm.simhash_groups import near_duplicate_groups
+from jobsift.llm.text_quality import quality_report
 from jobsift.llm.token_counts import document_token_counts
 from jobsift.llm.token_files import read_token_files, write_token_files
 from jobsift.llm.tokenizing import tokenizer_json
+from jobsift.llm.toxicity import ChainField, tag_documents, train_field
+from jobsift.llm.vector_search import nearest_vectors
 from jobsift.session import checkpoint_dir
 
 #: Context length that documents are held against.
@@ -52,3 +58,51 @@ def token_digests(encoded: DataFrame) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def source_mix_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a mix of all sources at target weights takes each document."""
+    return mix_sources(_documents(spark, data_dir))
+
+
+def nearest_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest neighbours of every hundredth vector among all."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return nearest_vectors(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def _held_out() -> Column:
+    """A fifth of all ids, which models never learn from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_model(documents: DataFrame, labels: DataFrame) -> ChainField:
+    """A model of the labels of documents that are not held out."""
+    return train_field(documents.where(~_held_out()), labels)
+
+
+def toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, with its toxic spans."""
+    documents = _documents(spark, data_dir)
+    model = toxicity_model(documents, spark.read.parquet(f"{data_dir}/labels.parquet"))
+    return tag_documents(documents, model).select(
+        "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans")
+
+
+def quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality counts and verdict of every document; documents labelled good
+    are the trusted ones."""
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    return quality_report(_documents(spark, data_dir), labels.where("quality = 1"))
+
+
+def languages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, with the spans of mixed ones."""
+    documents = _documents(spark, data_dir)
+    return label_languages(documents, train_languages(documents.where(~_held_out()))).select(
+        "doc_id", _held_out().alias("held_out"), "lang_pred", "score", "spans")
+
+
+def line_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without lines that exactly or nearly repeat another."""
+    return drop_repeated_lines(_documents(spark, data_dir)).select("doc_id", "text")
