@@ -58,6 +58,8 @@ PAY_NUMBER = r"(\d{1,3}(?:\d{3})+|\d{2,6})"
 PAY_RANGE = (r"(?i)\$?" + WS_CLASS + "?" + PAY_NUMBER + r"(?:\.\d+)?" + WS_CLASS + r"*(?:-|to)"
              + WS_CLASS + r"*\$?" + WS_CLASS + "?" + PAY_NUMBER + r"(?:\.\d+)?")
 PAY_SINGLE = r"(?i)\$?" + WS_CLASS + "?" + PAY_NUMBER + r"(?:\.\d+)?"
+# The text after an amount in which its period is looked for.
+FOLLOWING = r"[\s\S]{0,50}"
 
 
 def interval_from_words(text: Column) -> Column:
@@ -88,13 +90,11 @@ def with_description_pay(df: DataFrame, text: str, out: str, annual: Column | bo
               .withColumn("_dp_range", t.rlike(PAY_RANGE))
               .withColumn("_dp_m", F.when(has_range, F.struct(
                   F.regexp_extract(t, PAY_RANGE, 1).alias("lo"), F.regexp_extract(t, PAY_RANGE, 2).alias("hi"),
-                  F.regexp_extract(t, PAY_RANGE, 0).alias("text"),
-                  F.regexp_instr(t, F.lit(PAY_RANGE)).alias("start"))).when(t.rlike(PAY_SINGLE), F.struct(
+                  F.regexp_extract(t, PAY_RANGE + FOLLOWING, 0).alias("text"))).when(t.rlike(PAY_SINGLE), F.struct(
                   F.regexp_extract(t, PAY_SINGLE, 1).alias("lo"), F.regexp_extract(t, PAY_SINGLE, 1).alias("hi"),
-                  F.regexp_extract(t, PAY_SINGLE, 0).alias("text"),
-                  F.regexp_instr(t, F.lit(PAY_SINGLE)).alias("start"))))
+                  F.regexp_extract(t, PAY_SINGLE + FOLLOWING, 0).alias("text"))))
               .withColumn("_dp_raw", F.when(F.col("_dp_m").isNotNull(), compensation(
-                  interval_from_words(t.substr(F.col("_dp_m.start"), F.length("_dp_m.text") + F.lit(50))),
+                  interval_from_words(F.col("_dp_m.text")),
                   F.col("_dp_m.lo").cast("double"), F.col("_dp_m.hi").cast("double"),
                   F.lit("USD"), F.lit("description"))))
               .withColumn("_dp_pay", F.when(annual, annualize_pay("_dp_raw")).otherwise(F.col("_dp_raw"))))

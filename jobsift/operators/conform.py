@@ -190,7 +190,16 @@ def glassdoor_fields(listings: DataFrame) -> DataFrame:
 
 def naukri_keys(jobs: DataFrame) -> DataFrame:
     readable = jobs.where("readable")
-    return readable.select(*ROW_KEY, F.col("job_id").alias("id_key"), "title")
+    key = F.coalesce(trimmed_or_null(F.col("job.jobId")), naukri_job_url(F.col("job")))
+    return readable.select(*ROW_KEY, key.alias("id_key"), "title")
+
+
+def naukri_job_url(job: Column) -> Column:
+    """The job's own link, else one made from its id, else the list of jobs."""
+    job_id = trimmed_or_null(job["jobId"])
+    return F.coalesce(E.resolve_url(job["jdURL"], NAUKRI_BASE),
+                      F.when(job_id.isNotNull(), F.concat(F.lit(NAUKRI_BASE + "/job/"), job_id)),
+                      F.lit(NAUKRI_BASE + "/jobs"))
 
 
 def naukri_fields(jobs: DataFrame) -> DataFrame:
@@ -203,9 +212,7 @@ def naukri_fields(jobs: DataFrame) -> DataFrame:
     logo = trimmed_or_null(F.coalesce(j["logoPathV3"], j["logoPath"]))
     logo_url = (F.when(logo.startswith("//"), F.concat(F.lit("https:"), logo))
                 .when(logo.startswith("/"), F.concat(F.lit(NAUKRI_BASE), logo)).otherwise(logo))
-    job_url = F.coalesce(E.resolve_url(j["jdURL"], NAUKRI_BASE),
-                         F.when(job_id.isNotNull(), F.concat(F.lit(NAUKRI_BASE + "/job/"), job_id)),
-                         F.lit(NAUKRI_BASE + "/jobs"))
+    job_url = naukri_job_url(j)
     title = trimmed_or_null(j["title"])
     metadata = F.to_json(F.struct(
         j["placeholders"].alias("placeholders"), j["footerPlaceholderLabel"].alias("footerPlaceholderLabel"),

@@ -16,6 +16,7 @@ WEB_SCHEMES = ["http", "https", "ws", "wss", "ftp"]
 SCHEME = r"^([A-Za-z][A-Za-z0-9+.\-]*):"
 # Characters a host may not contain.
 FORBIDDEN_HOST = r"[\s#%/:<>?@\[\\\]^|]"
+IPV6_HOST = r"^\[[0-9A-Fa-f:.]*:[0-9A-Fa-f:.]*\]$"
 EMAIL_PATTERN = r"^[^\s@]+@[^\s@]+\.[A-Za-z]{2,}$"
 
 
@@ -30,9 +31,11 @@ def is_absolute_url(c: Column) -> Column:
     scheme = F.lower(F.regexp_extract(u, SCHEME, 1))
     authority = F.regexp_extract(u, SCHEME + r"[/\\]*([^/\\?#]*)", 2)
     host_port = F.regexp_replace(authority, r"^.*@", "")
-    port_ok = ~host_port.rlike(r":") | host_port.rlike(r"^[^:]*:\d{0,5}$")
     host = F.regexp_replace(host_port, r":\d*$", "")
-    web_ok = (host != "") & ~host.rlike(FORBIDDEN_HOST) & port_ok
+    port = F.regexp_extract(host_port, r":0*(\d*)$", 1)
+    port_ok = (host == host_port) | (F.length(port) <= 5) & (F.coalesce(port.try_cast("int"), F.lit(0)) <= 65535)
+    host_ok = (host != "") & ~host.rlike(FORBIDDEN_HOST) | host.rlike(IPV6_HOST)
+    web_ok = host_ok & port_ok
     return u.rlike(SCHEME) & (~scheme.isin(*WEB_SCHEMES) | web_ok)
 
 

@@ -2,7 +2,7 @@
 validated postings table with rejects, plus per-site and per-run reports.
 
 Order of work (cheap before costly): scan keys, cut each run's page
-sequence, drop untitled rows, keep the first occurrence of each job, apply
+sequence, drop rows without a title (Naukri's get one), keep the first occurrence of each job, apply
 each run's offset and limit per site, and only then join details, derive
 every field (including the Python HTML pass), normalize and validate.
 """
@@ -33,23 +33,28 @@ def kept_pages(scanned: scans.ScannedCaptures) -> tuple[DataFrame, DataFrame]:
     first_capture = status.groupBy("run_id", "site", "page_no").agg(F.min("capture_id").alias("capture_id"))
     kept = cut.where("kept").join(first_capture, ["run_id", "site", "page_no"]).select("capture_id")
     stops = cut.where(~F.col("kept")).select("run_id", "site", "stop_reason")
-    return kept, stops
+    captured = status.select("run_id", "site", F.lit(True).alias("captured")).distinct()
+    return kept, captured.join(stops, ["run_id", "site"], "left")
 
 
 def site_outcomes(searches: DataFrame, captures: DataFrame, stops: DataFrame) -> DataFrame:
     """Per run and requested site: whether it failed and its warnings.
 
-    A site fails on invalid input, on a conflict under strict mode, and for
-    Indeed when a search page failed before its sequence stopped.  Glassdoor
-    serves nothing when its place lookup gave a warning.
+    ``stops`` has a row for each run and site with captured search pages.  A
+    site fails for Indeed when a search page failed before its sequence
+    stopped, and on invalid input, or a conflict under strict mode, where
+    nothing was captured: captured pages prove that the run took place, so
+    their postings count and the issue is only reported.  Glassdoor serves
+    nothing when its place lookup gave a warning.
     """
     prepared = prepare_searches(searches)
     places = join_search_locations(searches, scans.scan_glassdoor_locations(captures))
     rows = (prepared.join(stops, ["run_id", "site"], "left")
             .join(places.select("run_id", F.lit("glassdoor").alias("site"),
                                 F.col("warning").alias("place_warning")), ["run_id", "site"], "left"))
-    failed = ((F.col("severity") == "error")
-              | ((F.col("site") == "indeed") & (F.col("stop_reason") == "failed")))
+    holds = lambda condition: F.coalesce(condition, F.lit(False))
+    failed = (holds(F.col("severity") == "error") & F.col("captured").isNull()
+              | holds((F.col("site") == "indeed") & (F.col("stop_reason") == "failed")))
     serves = ~failed & F.col("place_warning").isNull()
     return rows.select("run_id", "site", "site_pos", "results_wanted", "code", "severity", "stop_reason",
                        "place_warning", failed.alias("failed"), serves.alias("serves"))
@@ -63,7 +68,7 @@ def selected_rows(scanned: scans.ScannedCaptures, searches: DataFrame, kept: Dat
             .unionByName(C.glassdoor_keys(scanned.glassdoor_listings))
             .unionByName(C.naukri_keys(scanned.naukri_jobs)))
     usable = (keys.join(kept, "capture_id", "left_semi")
-              .where(F.coalesce(trim_ws("title"), F.lit("")) != "")
+              .where((F.col("site") == "naukri") | (F.coalesce(trim_ws("title"), F.lit("")) != ""))
               .where((F.col("site") != "glassdoor") | F.col("id_key").isNotNull()))
     serving = outcomes.where("serves").select("run_id", "site")
     usable = usable.join(serving, ["run_id", "site"], "left_semi")

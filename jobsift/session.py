@@ -8,6 +8,7 @@ cluster names shared storage once, in its Spark configuration.
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 from pyspark.sql import SparkSession
@@ -77,8 +78,10 @@ def dataset_tag(data_dir: str) -> str:
     Output tables of different input sets live apart, so re-running a job on
     the same input updates its own tables and nothing else.
     """
-    cleaned = re.sub(r"[^A-Za-z0-9._-]+", "_", data_dir.rstrip("/"))
-    return cleaned.strip("_")[-80:] or "default"
+    path = data_dir.rstrip("/")
+    name = re.sub(r"[^A-Za-z0-9._-]+", "_", path.rpartition("/")[2])
+    # The digest keeps folders apart that share their last name.
+    return f"{name}-{hashlib.sha256(path.encode()).hexdigest()[:16]}"
 
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:

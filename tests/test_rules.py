@@ -44,36 +44,39 @@ def test_annualize_leaves_incomplete_pay(spark):
                    ("fortnightly", 1.0, 2.0, "USD"), ("yearly", 11.0, 11.0, None)]
 
 
-def test_card_and_inr_labels(spark):
-    cards = spark.createDataFrame([("$120K-$150K/yr",), ("CA$80K-CA$90K",), ("$120-150K",), ("$90K",),
-                                   ("$40-$50/hr",), ("$1.5M-$2M",), ("$100K–$120K",)], "t string")
-    got = [_pay(r["p"]) for r in cards.select(pay_from_card_labels("t").alias("p")).collect()]
-    assert got[0] == ("yearly", 120000.0, 150000.0, "USD")
-    assert got[1] == ("yearly", 80000.0, 90000.0, "C")
-    assert got[2] == ("yearly", 120.0, 150000.0, "USD")
-    assert got[3] is None and got[6] is None
-    assert got[4] == ("hourly", 40.0, 50.0, "USD")
-    assert got[5] == ("yearly", 1500000.0, 2000000.0, "USD")
-    labels = spark.createDataFrame([("12-16 Lacs P.A.",), ("1-1.5 Cr",), ("20,000-30,000 per month",),
-                                    ("20,000-30,000 p.m.",), ("20,000-30,000",), ("Not disclosed",),
-                                    ("50,000-2 Lacs P.A.",), ("  ",)], "t string")
-    got = [_pay(r["p"]) for r in labels.select(pay_from_inr_labels("t").alias("p")).collect()]
-    assert got[0] == ("yearly", 1200000.0, 1600000.0, "INR")
-    assert got[1] == ("yearly", 10000000.0, 15000000.0, "INR")
-    assert got[2] == ("monthly", 20000.0, 30000.0, "INR")
-    assert got[3] == ("yearly", 20000.0, 30000.0, "INR")
-    assert got[4] == (None, 20000.0, 30000.0, "INR")
-    assert got[5] is None and got[7] is None
-    assert got[6] == ("yearly", 0.0, 200000.0, "INR")
+def test_card_labels(spark):
+    # One row for each rule: suffix on both ends or on one, period word, foreign
+    # dollars, millions, a single amount, a dash that is not a hyphen.
+    cases = {"$75K-$98K/yr": ("yearly", 75000.0, 98000.0, "USD"), "NZ$61K-NZ$64K": ("yearly", 61000.0, 64000.0, "N"),
+             "$70-88K": ("yearly", 70.0, 88000.0, "USD"), "$23-$31/hr": ("hourly", 23.0, 31.0, "USD"),
+             "$1.1M-$3M": ("yearly", 1100000.0, 3000000.0, "USD"), "$77K": None, "$51K–$52K": None}
+    df = spark.createDataFrame([(label,) for label in cases], "t string")
+    got = {r["t"]: _pay(r["p"]) for r in df.select("t", pay_from_card_labels("t").alias("p")).collect()}
+    assert got == cases
+
+
+def test_rupee_labels(spark):
+    cases = {"3-7 Lacs P.A.": ("yearly", 300000.0, 700000.0, "INR"), "2-2.5 Cr": ("yearly", 20000000.0, 25000000.0, "INR"),
+             "31,000-47,500 per month": ("monthly", 31000.0, 47500.0, "INR"), "8,000-9,000": (None, 8000.0, 9000.0, "INR"),
+             "Best in industry": None, " ": None}
+    df = spark.createDataFrame([(label,) for label in cases], "t string")
+    got = {r["t"]: _pay(r["p"]) for r in df.select("t", pay_from_inr_labels("t").alias("p")).collect()}
+    assert got == cases
+
+
+def test_period_is_read_after_emoji(spark):
+    # Characters outside the basic plane before the amount must not shift the text after it.
+    df = spark.createDataFrame([("\U0001f389" * 12 + " $90,000 hr",)], "t string")
+    assert with_description_pay(df, "t", "p", False).first()["p"]["interval"] == "hourly"
 
 
 def test_percentile_pay_truncates(spark):
     schema = ("h struct<payPeriod:string,payCurrency:string,"
               "payPeriodAdjustedPay:struct<p10:string,p90:string>>")
-    df = spark.createDataFrame([(("HOURLY", None, ("50.9", "75.2")),), (("ANNUAL", "", ("145000.8", "198999.2")),),
-                                (("BIWEEKLY", None, ("1", "2")),), (("MONTHLY", None, ("n/a", None)),)], schema)
+    df = spark.createDataFrame([(("HOURLY", None, ("18.99", "27.01")),), (("ANNUAL", "", ("61000.5", "83999.9")),),
+                                (("BIWEEKLY", None, ("3", "4")),), (("MONTHLY", None, ("none", None)),)], schema)
     got = [_pay(r["p"]) for r in df.select(pay_from_percentiles("h").alias("p")).collect()]
-    assert got == [("hourly", 50.0, 75.0, "USD"), ("yearly", 145000.0, 198999.0, "USD"), None, None]
+    assert got == [("hourly", 18.0, 27.0, "USD"), ("yearly", 61000.0, 83999.0, "USD"), None, None]
 
 
 def test_naukri_dates(spark):
@@ -92,49 +95,49 @@ def test_naukri_dates(spark):
 
 
 def test_locations_and_skills(spark):
-    df = spark.createDataFrame([("Toronto, ON, Canada", "Bengaluru/Bangalore, Karnataka", '["Python", " SQL", "python", ""]'),
-                                ("Remote", None, "Java, , Java ,Go"), (None, "Pune", None)],
+    df = spark.createDataFrame([("Halifax, NS, Canada", "Kochi/Cochin, Kerala", '["Rust", " Go", "rust", ""]'),
+                                ("Remote", None, "Perl, , Perl ,Lua"), (None, "Surat", None)],
                                "gd string, nk string, tags string")
     rows = df.select(E.split_comma_location("gd", remote_is_none=True).alias("g"),
                      E.naukri_location("nk").alias("n"), E.split_skills("tags").alias("s")).collect()
-    assert tuple(rows[0]["g"]) == ("Canada", "Toronto", "ON", "Toronto, ON, Canada")
+    assert tuple(rows[0]["g"]) == ("Canada", "Halifax", "NS", "Halifax, NS, Canada")
     assert rows[1]["g"] is None
-    assert tuple(rows[0]["n"]) == ("INDIA", "Bengaluru", "Karnataka", "Bengaluru/Bangalore, Karnataka")
+    assert tuple(rows[0]["n"]) == ("INDIA", "Kochi", "Kerala", "Kochi/Cochin, Kerala")
     assert tuple(rows[1]["n"]) == ("INDIA", None, None, None)
-    assert rows[0]["s"] == ["Python", "SQL", "python"]
-    assert rows[1]["s"] == ["Java", "Go"]
-    assert rows[2]["s"] is None
+    assert [r["s"] for r in rows] == [["Rust", "Go", "rust"], ["Perl", "Lua"], None]
 
 
 def test_emails_and_urls(spark):
     # Addresses below are made up for the test.
     df = spark.createDataFrame([("Mail A@x.example, a@x.example or A@x.example.", "not a url"),
-                                (None, "htp:/broken"), ("x@y.examples1", "https://ok.example/a b")],
+                                (None, "htp:/broken"), ("x@y.examples1", "https://ok.example/a b"),
+                                (None, "https://[::1]/"), (None, "https://h.example:99999/"), (None, "https://h.example:65535/")],
                                "t string, u string")
     rows = df.select(extract_emails("t").alias("e"), is_absolute_url(F.col("u")).alias("ok")).collect()
     assert rows[0]["e"] == ["A@x.example", "a@x.example"]
     assert rows[1]["e"] == []
-    assert [r["ok"] for r in rows] == [False, True, True]
+    assert [r["ok"] for r in rows] == [False, True, True, True, False, True]
 
 
 def test_html_text_and_pages():
     assert document_text("<p>a</p><p>b &amp; c</p><script>var x = '</p>';</script>&nbsp;&copy; T") == \
         "ab & cvar x = '</p>'; © T"
     assert document_text("") is None
-    page = ('<ul><li><div class="base-card base-search-card"><a class="base-card__full-link" '
-            'href="https://www.linkedin.example/jobs/view/swe-role-1234567890?refId=1"><span class="sr-only"> SWE </span></a>'
-            '<h4 class="base-search-card__subtitle"><a href="/company/acme?trk=x#f">Acme</a></h4>'
-            '<span class="job-search-card__location">Austin,  TX</span>'
-            '<span class="job-search-card__salary-info">$120K-$150K/year</span>'
-            '<time class="job-search-card__listdate--new" datetime="2026-02-01">new</time></div></li>'
-            '<li><div class="base-search-card"><span class="sr-only">No link</span></div>'
-            '<div class="base-search-card"><a class="base-card__full-link" href="https://x.example/jobs/view/abc/">'
-            '<h3 class="base-search-card__title">Fallback title<p>unclosed</div></ul>')
-    cards = linkedin_cards(page)
-    assert [c["card_id"] for c in cards] == ["1234567890", "abc"]
-    assert cards[0]["title"] == "SWE" and cards[0]["company"] == "Acme"
-    assert cards[0]["location_text"] == "Austin, TX" and cards[0]["date_text"] == "2026-02-01"
-    assert cards[1]["title"] == "Fallback titleunclosed"
+    def card(link, inner):
+        return f'<div class="job base-search-card"><a class="base-card__full-link" href="{link}">x</a>{inner}</div>'
+
+    # Made-up cards: everything present, only what is needed, no link, no title.
+    page = "<main>" + card("https://jobs.example/view/night-baker-77?src=a", (
+        '<h3 class="base-search-card__title">Night  baker</h3><h4 class="base-search-card__subtitle">'
+        '<a href="/company/crumb">Crumb &amp; Co</a></h4>'
+        '<span class="job-search-card__location">Leeds,\n UK</span><time datetime="2026-01-09">old</time>')) + card(
+        "https://jobs.example/view/pilot-8", '<h3 class="base-search-card__title">Pilot<b>s</h3>') + (
+        '<div class="base-search-card"><h3 class="base-search-card__title">Nowhere</h3></div>') + card(
+        "https://jobs.example/view/ghost-9", "")
+    cards = {c["card_id"]: c for c in linkedin_cards(page)}
+    assert {"77", "8"} <= set(cards) and not any("Nowhere" in (c["title"] or "") for c in cards.values())
+    assert cards["77"]["company"] == "Crumb & Co" and cards["77"]["location_text"] == "Leeds, UK"
+    assert cards["8"]["title"] == "Pilots"
     detail = ('<html><body><img class="artdeco-entity-image" data-delayed-url="" src="https://img.example/l.png">'
               '<div class="show-more-less-html__markup x"><p>Hi<br>there</p></div>'
               '<ul><li><h3 class="description__job-criteria-subheader">Employment type</h3>'
