@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 #: lines of each label, and characters of such a line.
 TRAINING_DOCUMENTS, TRAINING_LINES, LINE_CHARACTERS = 20_000, 2_000, 600
 #: Toxic uses that a feature needs for each clean one, how many features may
-#: pass by chance, and the most features kept.
-TOXIC_PER_CLEAN, CHANCE_FEATURES, MOST_FEATURES = 20, 0.01, 20_000
+#: pass by chance, and the most features looked at and kept.
+TOXIC_PER_CLEAN, CHANCE_FEATURES, MOST_CANDIDATES, MOST_FEATURES = 20, 0.01, 200_000, 20_000
 #: Lengths of word beginnings that are features.
 PREFIXES = (4, 5, 6)
 
@@ -114,13 +114,13 @@ def _words(text: str) -> Column:
 
 
 def _uses(rows: DataFrame) -> DataFrame:
-    """Distinct (feature, word before it, document) of texts."""
+    """(feature, word before it, document) of texts."""
     pairs = rows.select("doc_id", _words("text").alias("words")).select("doc_id", F.explode(F.transform(
         "words", lambda w, i: F.struct(w.alias("word"), F.coalesce(F.get("words", i - 1), F.lit("")).alias("before")))).alias("p"))
     features = F.array(F.col("p.word"), *(F.when(F.length("p.word") >= n, F.concat(F.substring("p.word", 1, n), F.lit("*")))
                                           for n in PREFIXES))
     return (pairs.where("p.word <> ''").select("doc_id", F.explode(features).alias("feature"), "p.before")
-            .where("feature is not null").distinct())
+            .where("feature is not null"))
 
 
 def toxic_features(labelled: DataFrame) -> list[str]:
@@ -137,9 +137,10 @@ def toxic_features(labelled: DataFrame) -> list[str]:
         return []
     share = sizes[1] / sum(sizes.values())
     least = math.log(max(1, toxic.count()) / CHANCE_FEATURES) / -math.log(min(share, 0.5))
-    toxic = toxic.where(F.col("uses") >= max(2.0, least))
-    clean = (_uses(labelled.where("toxic = 0")).join(toxic, "feature", "left_semi")
-             .groupBy("feature").agg(F.count("*").alias("clean")))
+    toxic = toxic.where(F.col("uses") >= max(2.0, least)).orderBy(F.desc("uses"), "feature").limit(MOST_CANDIDATES)
+    # Few enough to send everywhere, so clean texts are not shuffled for them.
+    clean = (_uses(labelled.where("toxic = 0")).join(F.broadcast(toxic.select("feature")), "feature", "left_semi")
+             .distinct().groupBy("feature").agg(F.count("*").alias("clean")))
     apart = (toxic.join(clean, "feature", "left")
              .where(F.col("uses") >= TOXIC_PER_CLEAN * F.coalesce("clean", F.lit(0)))
              .orderBy(F.desc("uses"), "feature").limit(MOST_FEATURES))
