@@ -14,6 +14,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -60,24 +61,33 @@ class SpanLabeller:
     def __init__(self, model: LanguageModel, penalty: float = SWITCH_PENALTY, limit: int = 1_000_000):
         self.model, self.penalty, self.limit = model, penalty, limit
         self.places: dict[str, int] = {}
+        self.trigrams = {trigram: i + 1 for i, trigram in enumerate(model.trigrams)}
+        self.scores = np.array([model.unseen, *model.trigrams.values()]).reshape(len(model.trigrams) + 1, len(model.languages))
+        self.used = 0
         # The last column counts letters.
         self.rows = np.zeros((1024, len(model.languages) + 1), np.float32)
 
     def _score(self, token: str) -> np.ndarray:
-        scores, letters, model = np.zeros(len(self.model.languages)), 0, self.model
+        row, model = np.zeros(len(self.model.languages) + 1), self.model
         for word in _LETTERS.findall(token):
-            letters += len(word)
+            row[-1] += len(word)
             if (barred := model.scripts.get(script_of(word[0]))) is not None:
                 padded = f" {word} "
-                scores += barred + sum(model.trigrams.get(padded[i:i + 3], model.unseen) for i in range(len(word)))
-        return np.append(scores, letters)
+                found = [self.trigrams.get(padded[i:i + 3], 0) for i in range(len(word))]
+                row[:-1] += barred + self.scores[found].sum(0)
+        return row
 
     def _place(self, token: str) -> int:
+        """The row of a token; marks after a word leave it with the word's."""
         if (place := self.places.get(token)) is None:
-            place = len(self.places)
-            if place == len(self.rows):
-                self.rows = np.concatenate([self.rows, np.zeros_like(self.rows)])
-            self.rows[place] = self._score(token)
+            word = token.rstrip(punctuation)
+            if word != token:
+                place = self._place(word)
+            else:
+                place, self.used = self.used, self.used + 1
+                if place == len(self.rows):
+                    self.rows = np.concatenate([self.rows, np.zeros_like(self.rows)])
+                self.rows[place] = self._score(token)
             self.places[token] = place
         return place
 
@@ -108,6 +118,7 @@ class SpanLabeller:
         tokens = text.lower().split()
         if len(self.places) >= self.limit:
             self.places.clear()
+            self.used = 0
         places = list(map(self.places.get, tokens))
         if None in places:
             places = list(map(self._place, tokens))
