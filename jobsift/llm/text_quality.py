@@ -20,19 +20,26 @@ LEAST_RATIO = -0.3
 #: Fewer words, or a larger share of repeated ones, fail a document outright.
 LEAST_WORDS, MOST_REPEATED_PERCENT = 50, 50
 
-_SYMBOLS = "#*$%&|<>"
-_WHITE_SPACE = " \t\n\x0b\f\r"
+_WORD_GAP = r"[\x20\x09-\x0D]+"
 
 
-def _grams(tokens: str) -> Column:
-    """Buckets of the words, marks and line ends of a text and of their pairs."""
-    bucket = lambda *parts: F.pmod(F.xxhash64(*parts), F.lit(BUCKETS)).cast("int")
-    return F.flatten(F.transform(tokens, lambda t, i: F.array(bucket(t), bucket(t, F.get(tokens, i + 1)))))
+def _words(text: str) -> Column:
+    """The runs of characters other than ASCII white space."""
+    trimmed = F.btrim(text, F.lit(" \t\n\x0b\f\r"))
+    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, _WORD_GAP, -1))
 
 
-def _with_tokens(docs: DataFrame, *columns: Column | str) -> DataFrame:
-    tokens = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]+|\n"), F.lit(0))
-    return docs.select(*columns, tokens.alias("tokens"))
+def _tokens(text: str) -> Column:
+    """Words in lower case, runs of ASCII marks, and line ends."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[^\s\p{Punct}]++|\p{Punct}++|\n"), F.lit(0))
+
+
+def _bucket(*tokens: Column) -> Column:
+    return F.pmod(F.xxhash64(*tokens), F.lit(BUCKETS)).cast("int")
+
+
+def _pair_bucket(tokens: str, token: Column, i: Column) -> Column:
+    return _bucket(token, F.get(tokens, i + 1))
 
 
 def ngram_log_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
@@ -43,8 +50,9 @@ def ngram_log_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
     """
     marked = trusted.select(F.col("doc_id").alias("_trusted_id")).where("_trusted_id is not null").distinct()
     ids = docs.select("doc_id", "text").join(marked, F.col("doc_id") == F.col("_trusted_id"), "left")
-    rows = _with_tokens(ids, F.col("_trusted_id").isNotNull().cast("long").alias("is_trusted"))
-    counts = (rows.select("is_trusted", F.explode(_grams("tokens")).alias("bucket")).groupBy("bucket")
+    rows = ids.select(F.col("_trusted_id").isNotNull().cast("long").alias("is_trusted"), _tokens("text").alias("tokens"))
+    grams = F.flatten(F.transform("tokens", lambda t, i: F.array(_bucket(t), _pair_bucket("tokens", t, i))))
+    counts = (rows.select("is_trusted", F.explode(grams).alias("bucket")).groupBy("bucket")
               .agg(F.count("*").alias("raw"), F.sum("is_trusted").alias("trusted")))
     buckets = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"))
     filled = buckets.join(counts, "bucket", "left").select(
@@ -73,19 +81,17 @@ def quality_report(docs: DataFrame, trusted: DataFrame, least_ratio: float = LEA
     """
     ratios = F.from_json(F.lit(json.dumps(ngram_log_ratios(docs, trusted))), "array<double>")
     text = F.coalesce("text", F.lit(""))
-    bare = F.translate("text", _WHITE_SPACE, "")
-    lines = F.filter(F.split("text", "\n", -1), lambda line: F.length(F.translate(line, _WHITE_SPACE, "")) > 0)
-    rows = _with_tokens(docs.select("doc_id", text.alias("text")), "doc_id", "text")
-    rows = rows.select(
-        "doc_id", F.length(bare).cast("long").alias("word_chars"),
-        (F.length("text") - F.length(F.translate("text", _SYMBOLS, ""))).cast("long").alias("n_symbols"),
-        lines.alias("lines"), _grams("tokens").alias("grams"),
-        F.filter(F.split("text", r"[\x20\x09-\x0D]+", -1), lambda w: w != "").alias("words"))
+    lines = F.filter(F.split("text", "\n", -1), lambda line: F.rlike(line, F.lit(r"[^\x20\x09-\x0D]")))
+    rows = docs.select("doc_id", text.alias("text")).select(
+        "doc_id", F.regexp_count("text", F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
+        lines.alias("lines"), _words("text").alias("words"), _tokens("text").alias("tokens"))
+    found = F.transform("tokens", lambda t, i: F.get(ratios, _bucket(t)) + F.get(ratios, _pair_bucket("tokens", t, i)))
     rows = rows.select(
-        "doc_id", "word_chars", "n_symbols", F.size("words").cast("long").alias("n_words"),
+        "doc_id", F.length(F.array_join("words", "")).cast("long").alias("word_chars"), "n_symbols",
+        F.size("words").cast("long").alias("n_words"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        (F.aggregate("grams", F.lit(0.0), lambda total, g: total + F.get(ratios, g))
-         / F.greatest(F.size("grams"), F.lit(1))).alias("log_ratio"),
+        (F.aggregate(found, F.lit(0.0), lambda total, ratio: total + ratio)
+         / F.greatest(2 * F.size("tokens"), F.lit(1))).alias("log_ratio"),
         F.slice(F.transform("words", lambda w, i: F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2))),
                 F.lit(1), F.greatest(F.size("words") - 2, F.lit(0))).alias("windows"))
     # Only texts in which some window recurs need their windows in order.
