@@ -4,8 +4,7 @@ Spark has no tolerant HTML parser, so this is the one place where Python
 runs per value: Arrow-batched UDFs call the helpers below.  Text extraction
 streams the standard library's tokenizer; page scans build a small element
 tree that handles void elements, implied end tags and stray end tags, and
-remembers where each element sits in the source so markup can be returned
-as written.
+can be written as markup again.
 """
 
 from __future__ import annotations
@@ -32,6 +31,22 @@ SELF_CLOSING_GROUPS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"},
                        "td": {"td", "th"}, "th": {"td", "th"}}
 
 
+# Elements whose text is written without escapes.
+RAW_TEXT_ELEMENTS = frozenset("style script xmp iframe noembed noframes plaintext".split())
+
+# Tag of the tree's comment nodes.
+COMMENT = "#comment"
+
+_ESCAPES = {"&": "&amp;", "\u00a0": "&nbsp;", "<": "&lt;", ">": "&gt;", '"': "&quot;"}
+
+
+def _escape(text: str, marks: str) -> str:
+    """Escape ampersands, no-break spaces and ``marks``."""
+    for mark in "&\u00a0" + marks:
+        text = text.replace(mark, _ESCAPES[mark])
+    return text
+
+
 def collapse(text: str) -> str:
     """Replace white space runs with one space and trim."""
     return _WS_RUN.sub(" ", text).strip(" ")
@@ -82,10 +97,11 @@ class Element:
 
     def elements(self):
         """Descendant elements in document order."""
-        for child in self.children:
-            if isinstance(child, Element):
-                yield child
-                yield from child.elements()
+        stack = self.children[::-1]
+        while stack:
+            if isinstance(node := stack.pop(), Element):
+                yield node
+                stack.extend(reversed(node.children))
 
     def first(self, tag: str | None = None, cls: str | None = None, where=None) -> Element | None:
         for el in self.elements():
@@ -104,6 +120,24 @@ class Element:
                 stack.extend(reversed(node.children))
         return "".join(out)
 
+    def outer_html(self) -> str:
+        """The element as markup: open elements closed, text escaped."""
+        out: list[str] = []
+        stack: list[tuple[Element | str, bool]] = [(self, False)]
+        while stack:
+            node, raw = stack.pop()
+            if isinstance(node, str):
+                out.append(node if raw else _escape(node, "<>"))
+            elif node.tag == COMMENT:
+                out.append(f"<!--{node.attrs['text']}-->")
+            else:
+                attrs = "".join(f' {k}="{_escape(v, chr(34))}"' for k, v in node.attrs.items())
+                out.append(f"<{node.tag}{attrs}>")
+                if node.tag not in VOID_ELEMENTS:
+                    stack.append((f"</{node.tag}>", True))
+                    stack.extend((c, node.tag in RAW_TEXT_ELEMENTS) for c in reversed(node.children))
+        return "".join(out)
+
     def later_siblings(self):
         if self.parent is None:
             return []
@@ -170,6 +204,10 @@ class _TreeBuilder(HTMLParser):
     def handle_data(self, data: str) -> None:
         self.stack[-1].children.append(data)
 
+    def handle_comment(self, data: str) -> None:
+        at = self._offset()
+        self.stack[-1].children.append(Element(COMMENT, {"text": data}, self.stack[-1], at, at))
+
 
 def parse_tree(markup: str) -> Element:
     """Build an element tree; unclosed elements end where the input ends."""
@@ -276,7 +314,7 @@ def linkedin_detail(markup: str | None) -> dict:
     if img is not None:
         logo = js_trim(img.attrs.get("data-delayed-url")) or js_trim(img.attrs.get("src")) or None
     code = root.first("code", where=lambda e: e.attrs.get("id") == "applyUrl")
-    return {"description_html": source_of(markup, body) if body is not None else None,
+    return {"description_html": body.outer_html() if body is not None else None,
             **{k: _criterion(headings, label) for k, label in CRITERIA.items()},
             "logo": logo,
             "apply_code": source_of(markup, code, inner=True) if code is not None else None}

@@ -156,3 +156,15 @@ def test_apply_url_decoding(spark):
                                 ('<!--"https://l.example/apply?url=%zz"-->',), ("no url",)], "c string")
     got = [r["u"] for r in df.select(E.linkedin_apply_url("c").alias("u")).collect()]
     assert got == ["https://j.example/a+b&amp;h=1", "%zz", None]
+
+
+def test_description_markup_is_closed_and_escaped():
+    from jobsift.functions.html import linkedin_detail
+    # Invented markup with an open list, a bare ampersand and a comment.
+    page = ('<div class="show-more-less-html__markup x"><ul><li>Plan & build<li>a &lt; b<br/><!--n--></ul>'
+            '<a href="/x?a=1&b=2">go</a></div>')
+    assert linkedin_detail(page)["description_html"] == (
+        '<div class="show-more-less-html__markup x"><ul><li>Plan &amp; build</li><li>a &lt; b<br><!--n--></li></ul>'
+        '<a href="/x?a=1&amp;b=2">go</a></div>')
+    nested = '<div class="show-more-less-html__markup">' + "<b>" * 5_000 + "deep"
+    assert linkedin_detail(nested)["description_html"].endswith("deep" + "</b>" * 5_000 + "</div>")
