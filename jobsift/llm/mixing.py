@@ -95,5 +95,5 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     taken = (mix_sources(docs, **options).where("taken > 0")
              .groupBy(F.col("doc_id").alias("_mixed_id")).agg(F.max(F.expr("taken div size")).cast("int").alias("_copies")))
     return (docs.join(taken, docs["doc_id"].eqNullSafe(taken["_mixed_id"]))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), taken["_copies"])))
             .select(*(docs[c] for c in docs.columns)))
