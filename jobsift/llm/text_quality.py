@@ -51,8 +51,11 @@ def ngram_log_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
     marked = trusted.select(F.col("doc_id").alias("_trusted_id")).where("_trusted_id is not null").distinct()
     ids = docs.select("doc_id", "text").join(marked, F.col("doc_id") == F.col("_trusted_id"), "left")
     rows = ids.select(F.col("_trusted_id").isNotNull().cast("long").alias("is_trusted"), _tokens("text").alias("tokens"))
-    grams = F.flatten(F.transform("tokens", lambda t, i: F.array(_bucket(t), _pair_bucket("tokens", t, i))))
-    counts = (rows.select("is_trusted", F.explode(grams).alias("bucket")).groupBy("bucket")
+    # Hashed after the tokens are rows: generated code is faster than array lambdas.
+    following = F.slice("tokens", F.lit(2), F.greatest(F.size("tokens"), F.lit(1)))
+    pairs = rows.select("is_trusted", F.inline(F.arrays_zip("tokens", following)).alias("token", "next"))
+    grams = F.array(_bucket(F.col("token")), _bucket(F.col("token"), F.col("next")))
+    counts = (pairs.select("is_trusted", F.explode(grams).alias("bucket")).groupBy("bucket")
               .agg(F.count("*").alias("raw"), F.sum("is_trusted").alias("trusted")))
     buckets = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"))
     filled = buckets.join(counts, "bucket", "left").select(
