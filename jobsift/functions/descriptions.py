@@ -20,12 +20,12 @@ def html_to_text(markup: pd.Series) -> pd.Series:
 def description_text(description: Column | str) -> Column:
     """Plain text of an HTML description; null for null or empty input.
 
-    Text without ``<`` or ``&`` needs no parsing and never leaves the JVM.
+    Text without ``<`` or ``&`` needs no parsing and is not sent to Python.
     """
     d = col_of(description)
-    return (F.when(d.isNull() | (d == ""), F.lit(None).cast("string"))
-            .when(d.contains("<") | d.contains("&"), html_to_text(d))
-            .otherwise(collapse_ws(d)))
+    marked = d.contains("<") | d.contains("&")
+    # Spark runs the function for every row, so other rows give it null.
+    return F.when(marked, html_to_text(F.when(marked, d))).when(d != "", collapse_ws(d))
 
 
 def description_out(description: Column | str, fmt: Column | str, text: Column) -> Column:

@@ -28,7 +28,7 @@ def split_comma_location(label: Column | str, remote_is_none: bool = False) -> C
     trimmed label.  No parts (or ``Remote`` when asked) gives null."""
     label = col_of(label)
     parts = comma_parts(label)
-    country = F.when(F.size(parts) > 2, F.array_join(F.slice(parts, 3, 1_000_000), ", "))
+    country = F.when(F.size(parts) > 2, F.array_join(F.slice(parts, F.lit(3), F.size(parts)), ", "))
     loc = _location(country, F.get(parts, 0), F.get(parts, 1), trimmed_or_null(label))
     empty = label.isNull() | (F.size(parts) == 0)
     if remote_is_none:

@@ -2,14 +2,14 @@
 
 Spark has no tolerant HTML parser, so this is the one place where Python
 runs per value: Arrow-batched UDFs call the helpers below.  Text extraction
-streams the standard library's tokenizer; page scans build a small element
-tree that handles void elements, implied end tags and stray end tags, and
+skips markup with one pattern; page scans build a small element tree that handles void elements, implied end tags and stray end tags, and
 can be written as markup again.
 """
 
 from __future__ import annotations
 
 import re
+from html import unescape
 from html.parser import HTMLParser
 
 # ECMAScript white space (see jobsift.functions.text), for Python's re.
@@ -52,13 +52,15 @@ def collapse(text: str) -> str:
     return _WS_RUN.sub(" ", text).strip(" ")
 
 
-class _TextCollector(HTMLParser):
-    def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
-        self.parts: list[str] = []
-
-    def handle_data(self, data: str) -> None:
-        self.parts.append(data)
+# Everything in a document that is not text, by the tokenizing rules of the HTML
+# standard: comments, elements whose content is text only, other tags, and
+# declarations.  What the input cuts off ends with it.
+_TAG_REST = r"""(?:=\s*"[^"]*(?:"|\Z)|=\s*'[^']*(?:'|\Z)|[^>])*+(?:>|\Z)"""
+_MARKUP = re.compile(
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))"
+    r"|<(?P<only>script|style|xmp|iframe|noembed|noframes|textarea|title)(?=[\s/>])" + _TAG_REST
+    + r"(?P<content>.*?)(?=</(?P=only)[\s/>]|\Z)"
+    r"|</?[a-z]" + _TAG_REST + r"|<(?:[!?]|/(?!\Z))[^>]*(?:>|\Z)", re.IGNORECASE | re.DOTALL | re.ASCII)
 
 
 def document_text(markup: str | None) -> str | None:
@@ -69,10 +71,15 @@ def document_text(markup: str | None) -> str | None:
     """
     if markup is None or markup == "":
         return None
-    collector = _TextCollector()
-    collector.feed(markup)
-    collector.close()
-    return collapse("".join(collector.parts))
+    parts, at = [], 0
+    for found in _MARKUP.finditer(markup):
+        parts.append(unescape(markup[at:found.start()]))
+        if found["only"]:
+            decoded = found["only"].lower() in ("textarea", "title")
+            parts.append(unescape(found["content"]) if decoded else found["content"])
+        at = found.end()
+    parts.append(unescape(markup[at:]))
+    return collapse("".join(parts))
 
 
 class Element:

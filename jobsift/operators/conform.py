@@ -16,11 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsift.functions import fields as E
-from jobsift.functions.descriptions import html_to_text
+from jobsift.functions.descriptions import description_text
 from jobsift.functions.emails import extract_emails
 from jobsift.functions.pay import (finite_number, pay_from_card_labels, pay_from_inr_labels,
                                    pay_from_percentiles, pay_from_ranges)
-from jobsift.functions.text import collapse_ws, trim_ws, trimmed_or_null
+from jobsift.functions.text import trim_ws, trimmed_or_null
 from jobsift.operators.details import join_glassdoor_details, join_linkedin_details
 from jobsift.operators.searches import country_domains, country_key
 from jobsift.schemas import NAUKRI_AMBITION_BOX, POSTING_FIELDS
@@ -51,12 +51,6 @@ def published(markup: Column, text: Column) -> Column:
     return F.when(F.col("fmt") == "html", markup).otherwise(text)
 
 
-def _text_of(markup: Column) -> Column:
-    return (F.when(markup.isNull() | (markup == ""), F.lit(None).cast("string"))
-            .when(markup.contains("<") | markup.contains("&"), html_to_text(markup))
-            .otherwise(collapse_ws(markup)))
-
-
 def _posting(values: dict[str, Column]) -> list[Column]:
     """All 28 posting fields in order; fields a site lacks are null."""
     from jobsift.schemas import POSTING
@@ -88,7 +82,7 @@ def indeed_fields(jobs: DataFrame) -> DataFrame:
         details["revenueLocalizedLabel"].alias("companyRevenueLabel"),
         details["briefDescription"].alias("companyBriefDescription"),
         details["ceoName"].alias("companyCeoName"), details["ceoPhotoUrl"].alias("companyCeoPhotoUrl")))
-    return jobs.withColumn("_text", _text_of(desc)).select(
+    return jobs.withColumn("_text", description_text(desc)).select(
         *ROW_ID,
         F.concat(F.col("indeed_base"), F.lit("/viewjob?jk="), key).alias("job_key"),
         *_posting({
@@ -125,7 +119,7 @@ def linkedin_fields(cards: DataFrame) -> DataFrame:
     card_id = F.col("card_id")
     markup = F.col("description_html")
     company_url = E.strip_query(E.resolve_url(F.col("company_link"), LINKEDIN_BASE))
-    return cards.withColumn("_text", _text_of(markup)).select(
+    return cards.withColumn("_text", description_text(markup)).select(
         *ROW_ID, card_id.alias("job_key"),
         *_posting({
             "id": F.concat(F.lit("li-"), card_id), "site": F.lit("linkedin"), "title": F.col("title"),
@@ -162,7 +156,7 @@ def glassdoor_fields(listings: DataFrame) -> DataFrame:
         h["easyApply"].alias("easyApply"), h["salarySource"].alias("salarySource"),
         h["jobResultTrackingKey"].alias("jobResultTrackingKey"), h["jobLink"].alias("glassdoorJobLink"),
         F.col("listing.jobview.overview.shortName").alias("employerShortName")))
-    return listings.withColumn("_text", _text_of(desc)).select(
+    return listings.withColumn("_text", description_text(desc)).select(
         *ROW_ID, listing_id.alias("job_key"),
         *_posting({
             "id": F.concat(F.lit("gd-"), listing_id), "site": F.lit("glassdoor"), "title": F.col("title"),
@@ -191,7 +185,12 @@ def glassdoor_fields(listings: DataFrame) -> DataFrame:
 def naukri_keys(jobs: DataFrame) -> DataFrame:
     readable = jobs.where("readable")
     key = F.coalesce(trimmed_or_null(F.col("job.jobId")), naukri_job_url(F.col("job")))
-    return readable.select(*ROW_KEY, key.alias("id_key"), "title")
+    return readable.select(*ROW_KEY, key.alias("id_key"), naukri_title(F.col("title")).alias("title"))
+
+
+def naukri_title(title: Column) -> Column:
+    """The title as given; Naukri jobs without one are published all the same."""
+    return F.when(trimmed_or_null(title).isNotNull(), title).otherwise("Untitled role")
 
 
 def naukri_job_url(job: Column) -> Column:
@@ -213,7 +212,6 @@ def naukri_fields(jobs: DataFrame) -> DataFrame:
     logo_url = (F.when(logo.startswith("//"), F.concat(F.lit("https:"), logo))
                 .when(logo.startswith("/"), F.concat(F.lit(NAUKRI_BASE), logo)).otherwise(logo))
     job_url = naukri_job_url(j)
-    title = trimmed_or_null(j["title"])
     metadata = F.to_json(F.struct(
         j["placeholders"].alias("placeholders"), j["footerPlaceholderLabel"].alias("footerPlaceholderLabel"),
         F.from_json(j["ambitionBoxData"], "map<string,string>").alias("ambitionBoxData"),
@@ -222,7 +220,7 @@ def naukri_fields(jobs: DataFrame) -> DataFrame:
         *ROW_ID, F.coalesce(job_id, job_url).alias("job_key"),
         *_posting({
             "id": F.when(job_id.isNotNull(), F.concat(F.lit("nk-"), job_id)), "site": F.lit("naukri"),
-            "title": F.coalesce(F.when(title.isNotNull(), j["title"]), F.lit("Untitled role")),
+            "title": naukri_title(j["title"]),
             "company": j["companyName"],
             "company_url": E.resolve_url(j["staticUrl"], NAUKRI_BASE),
             "company_logo": logo_url,

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from jobsift import schemas
 from jobsift.sources.captures import envelope_errors
-from jobsift.sources.tables import distinct_captures
 
 BLOCK_WORDS = ["cloudflare", "just a moment", "enablejs", "blocked"]
 RETRIABLE_CODES = ["RATE_LIMITED", "BLOCKED", "TIMEOUT"]
@@ -63,12 +62,20 @@ FAILURE_COLUMNS = ["capture_id", "run_id", "site", "kind", "page_no", "code", "r
                    "status_code", "message"]
 
 
-def classify_failures(captures: DataFrame, distinct: bool = True) -> DataFrame:
-    """One row per failed capture with code, retriability and severity."""
-    rows = distinct_captures(captures) if distinct else captures
-    return (with_failure_code(rows).where("failed")
+def capture_outcomes(captures: DataFrame) -> DataFrame:
+    """Each capture once, with its failure fields and without its body.
+
+    Copies of a delivery carry the same values, so flags are worked out where
+    the body is read and only narrow rows are shuffled."""
+    return (with_failure_code(captures)
             .select(*FAILURE_COLUMNS[:-2], F.col("status").alias("status_code"), "message",
-                    "fetched_at", "started_at", "job_key"))
+                    "fetched_at", "started_at", "job_key", F.coalesce("failed", F.lit(False)).alias("failed"))
+            .dropDuplicates(["capture_id"]))
+
+
+def classify_failures(captures: DataFrame) -> DataFrame:
+    """One row per failed capture with code, retriability and severity."""
+    return capture_outcomes(captures).where("failed").drop("failed")
 
 
 REQUEST = ["run_id", "site", "kind", "page_no", "job_key"]
@@ -80,10 +87,7 @@ def retry_candidates(captures: DataFrame) -> DataFrame:
     A request is (run_id, site, kind, page_no, job_key) with nulls equal;
     its latest attempt has the greatest fetched_at, then capture_id.
     """
-    rows = distinct_captures(captures)
-    failures = classify_failures(captures).select("capture_id", "code", "retriable")
-    attempts = rows.select(*REQUEST, "capture_id", "fetched_at").join(failures, "capture_id", "left")
-    latest = attempts.groupBy(*REQUEST).agg(
+    latest = capture_outcomes(captures).groupBy(*REQUEST).agg(
         F.max_by(F.struct("code", "retriable", "fetched_at"), F.struct("fetched_at", "capture_id")).alias("_l"),
         F.count(F.lit(1)).alias("attempts"))
     return latest.where(F.coalesce(F.col("_l.retriable"), F.lit(False))).select(
@@ -93,14 +97,10 @@ def retry_candidates(captures: DataFrame) -> DataFrame:
 def run_site_activity(captures: DataFrame) -> DataFrame:
     """Per run and site: search pages, detail requests, failures, first and
     last fetch, and duration from the run's start."""
-    rows = distinct_captures(captures)
-    failed = classify_failures(captures).select("capture_id", F.lit(True).alias("_failed"))
-    marked = rows.select("capture_id", "run_id", "site", "kind", "started_at", "fetched_at").join(
-        failed, "capture_id", "left")
-    agg = marked.groupBy("run_id", "site").agg(
+    agg = capture_outcomes(captures).groupBy("run_id", "site").agg(
         F.count_if(F.col("kind") == "search").alias("search_pages"),
         F.count_if(F.col("kind") == "detail").alias("detail_requests"),
-        F.count_if(F.coalesce(F.col("_failed"), F.lit(False))).alias("failed"),
+        F.count_if("failed").alias("failed"),
         F.min("fetched_at").alias("first_fetched_at"),
         F.max("fetched_at").alias("last_fetched_at"),
         F.min("started_at").alias("_start"))

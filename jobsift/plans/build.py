@@ -68,7 +68,7 @@ def selected_rows(scanned: scans.ScannedCaptures, searches: DataFrame, kept: Dat
             .unionByName(C.glassdoor_keys(scanned.glassdoor_listings))
             .unionByName(C.naukri_keys(scanned.naukri_jobs)))
     usable = (keys.join(kept, "capture_id", "left_semi")
-              .where((F.col("site") == "naukri") | (F.coalesce(trim_ws("title"), F.lit("")) != ""))
+              .where(F.coalesce(trim_ws("title"), F.lit("")) != "")
               .where((F.col("site") != "glassdoor") | F.col("id_key").isNotNull()))
     serving = outcomes.where("serves").select("run_id", "site")
     usable = usable.join(serving, ["run_id", "site"], "left_semi")
@@ -109,7 +109,15 @@ def build_postings(captures: DataFrame, searches: DataFrame) -> tuple[DataFrame,
     # Materialized before anyone filters on ``valid``: pushing that filter
     # through the per-site projections would copy every check into each
     # branch of the plan.
-    return materialize(checked), outcomes, classify_failures(captures)
+    failures = classify_failures(captures).unionByName(unreadable_elements(scanned.naukri_jobs), allowMissingColumns=True)
+    return materialize(checked), outcomes, failures
+
+
+def unreadable_elements(naukri_jobs: DataFrame) -> DataFrame:
+    """A warning for each Naukri job element that could not be read."""
+    return naukri_jobs.where(~F.col("readable")).select(
+        "capture_id", "run_id", "site", F.lit("search").alias("kind"), "page_no", F.lit("UNREADABLE_JOB").alias("code"),
+        F.lit(False).alias("retriable"), F.lit("warning").alias("severity"), F.lit("job skipped").alias("message"))
 
 
 def summarize_site_runs(outcomes: DataFrame, postings: DataFrame, failures: DataFrame,
@@ -120,10 +128,12 @@ def summarize_site_runs(outcomes: DataFrame, postings: DataFrame, failures: Data
     returned = postings.groupBy("run_id", "site").agg(F.count(F.lit(1)).alias("_returned"))
     timing = captures.groupBy("run_id", "site").agg(
         F.min("started_at").alias("_start"), F.max("fetched_at").alias("_end"))
-    notes = (failures.where(F.col("severity") == "warning")
+    # One note for each code, however many requests failed with it.
+    more = F.when(F.col("_n") > 1, F.format_string(" (%d times)", "_n")).otherwise("")
+    notes = (failures.where(F.col("severity") == "warning").groupBy("run_id", "site", "code")
+             .agg(F.min("message").alias("_message"), F.count("*").alias("_n"))
              .groupBy("run_id", "site")
-             .agg(F.array_sort(F.collect_set(F.concat_ws(": ", "code", F.coalesce("message", F.lit("")))))
-                  .alias("_notes")))
+             .agg(F.array_sort(F.collect_list(F.concat(F.concat_ws(": ", "code", "_message"), more))).alias("_notes")))
     rows = (outcomes.join(returned, ["run_id", "site"], "left").join(timing, ["run_id", "site"], "left")
             .join(notes, ["run_id", "site"], "left"))
     request_warning = F.when(F.col("severity") == "warning", F.concat_ws(": ", "code", F.lit("conflicting filters")))

@@ -233,7 +233,8 @@ def fail_missing_details(captures: DataFrame, searches: DataFrame) -> DataFrame:
     listings = (scans.scan_glassdoor_pages(captures).where(F.col("listing_id").rlike(r"^\d+$"))
                 .select("run_id", F.lit("glassdoor").alias("site"), F.col("listing_id").alias("job_key")))
     wanted = cards.unionByName(listings).distinct()
-    good_li = scans.scan_linkedin_details(captures).select("run_id", F.lit("linkedin").alias("site"), "job_key")
+    good_li = (scans.captures_of(captures, "linkedin", "detail").where(scans.linkedin_detail_ok())
+               .select("run_id", F.lit("linkedin").alias("site"), "job_key"))
     good_gd = (scans.scan_glassdoor_details(captures).where(F.col("description").isNotNull())
                .select("run_id", F.lit("glassdoor").alias("site"), "job_key"))
     good = good_li.unionByName(good_gd)

@@ -23,7 +23,8 @@ def build_session(app_name: str = "jobsift", master: str | None = None,
 
     Adaptive execution re-plans joins and coalesces shuffle partitions at
     run time, and skew-join splitting protects the hot run and the hot
-    employer the data is known to carry.  Times are UTC.
+    employer the data is known to carry.  Streams keep their state on disk
+    (RocksDB), so it may outgrow executor memory.  Times are UTC.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -34,6 +35,8 @@ def build_session(app_name: str = "jobsift", master: str | None = None,
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.ui.enabled": "false",
     }
     if shuffle_partitions:
