@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Bounds of what the model is fitted on: labelled documents (on average),
-#: lines of each label, and characters of such a line.
+#: lines of each label, and characters of such a line (longer ones are cut).
 TRAINING_DOCUMENTS, TRAINING_LINES, LINE_CHARACTERS = 20_000, 2_000, 600
 #: Toxic uses that a feature needs for each clean one, how many features may
 #: pass by chance, and the most features looked at and kept.
@@ -194,6 +194,14 @@ def fit_field(lines: list[tuple[str, int]], features: list[str], rounds: int = 4
     return ChainField(index, weights, bias, moves)
 
 
+def _training_lines(text: str) -> Column:
+    """The lines of a text, with long ones in pieces that end between words
+    where they can."""
+    piece = rf"\S(?:.{{0,{LINE_CHARACTERS - 2}}}\S)?(?!\S)|\S{{{LINE_CHARACTERS}}}"
+    return F.flatten(F.transform(F.split(text, "\n"), lambda line: F.when(F.length(line) <= LINE_CHARACTERS, F.array(line))
+                                 .otherwise(F.regexp_extract_all(line, F.lit(piece), F.lit(0)))))
+
+
 def train_field(docs: DataFrame, labels: DataFrame) -> ChainField:
     """Fit a field to documents with labels (doc_id, toxic).
 
@@ -204,8 +212,7 @@ def train_field(docs: DataFrame, labels: DataFrame) -> ChainField:
     sampled = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
     labelled = docs.select("doc_id", "text").where("text is not null").join(sampled, "doc_id")
     features = toxic_features(labelled)
-    lines = labelled.select(F.explode(F.split("text", "\n")).alias("line"), "toxic").where(
-        F.length("line").between(1, LINE_CHARACTERS)).distinct()
+    lines = labelled.select(F.explode(_training_lines("text")).alias("line"), "toxic").where("line <> ''").distinct()
     picked = [(row.line, row.toxic) for toxic in (0, 1) for row in
               lines.where(F.col("toxic") == toxic).orderBy(F.xxhash64("line"), "line").limit(TRAINING_LINES).collect()]
     return fit_field(picked, features)
