@@ -4,7 +4,8 @@ Centroids split a sample of the vectors into parts of equal size.  Every vector
 is listed under the centroids nearest to it, so those between two lists are in
 both.  A graph that links close centroids finds them without comparing all.  A
 query visits the lists whose centroid is at most ``reach`` times as far as the
-nearest one, and is compared exactly with everything they hold.
+nearest one, and more if these hold too few vectors; it is compared exactly with
+everything they hold.
 
 Lists are dealt out in blocks of bounded size, so a list with a third of all
 vectors is many blocks, each searched by its own task group.
@@ -67,6 +68,21 @@ class CentroidGraph:
             order = np.argsort(found, kind="stable")[:most]
             yield row, order[found[order] <= found[order[0]] * reach]
 
+    def top_up(self, vector: np.ndarray, chosen: np.ndarray, held: dict[int, list[int]], count: int) -> np.ndarray:
+        """``chosen`` and the next nearest lists, until they hold more than
+        ``count`` ids; ``held`` has some ids of each list, or all if few."""
+        ids = {i for number in chosen for i in held.get(number, ())}
+        if len(ids) > count:
+            return chosen
+        lists = list(chosen)
+        for number in np.argsort(((self.centroids - vector) ** 2).sum(1), kind="stable"):
+            if len(ids) > count:
+                break
+            if number not in chosen:
+                lists.append(number)
+                ids.update(held.get(number, ()))
+        return np.array(lists)
+
 
 def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum((a * a).sum(1)[:, None] + (b * b).sum(1) - 2 * a @ b.T, 0.0))
@@ -104,12 +120,17 @@ def build_graph(vectors: DataFrame, seed: int = 5) -> CentroidGraph | None:
     return CentroidGraph(balanced_centroids(np.unique(sample, axis=0), min(MOST_LISTS, max(1, count // LIST_VECTORS))))
 
 
-def _listed(vectors: DataFrame, graph: Broadcast, reach: float, most: int | None) -> DataFrame:
-    """Repeat each (vec_id, vector) for the lists it belongs to."""
+def _listed(vectors: DataFrame, graph: Broadcast, reach: float, most: int | None,
+            held: Broadcast | None = None, count: int = 0) -> DataFrame:
+    """Repeat each (vec_id, vector) for the lists it belongs to, or with
+    ``held`` for those it searches to find ``count`` others."""
     def assign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             if len(frame):
-                found = dict(graph.value.search(np.stack(frame["vector"]), reach, most))
+                matrix = np.stack(frame["vector"])
+                found = dict(graph.value.search(matrix, reach, most))
+                if held:
+                    found = {i: graph.value.top_up(matrix[i], chosen, held.value, count) for i, chosen in found.items()}
                 yield frame.assign(list=[found[i] for i in range(len(frame))]).explode("list")[["list", "vec_id", "vector"]]
 
     return vectors.mapInPandas(assign, "list int, vec_id long, vector array<double>")
@@ -137,7 +158,11 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, count: int = 10, rea
     blocks = lists.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_VECTORS).alias("blocks"))
     listed = lists.join(F.broadcast(blocks), "list").select(
         "list", F.pmod(F.xxhash64("vec_id"), "blocks").alias("block"), "vec_id", "vector")
-    asked = (_listed(queries, shared, reach, None).join(F.broadcast(blocks), "list")
+    # A few ids of each list tell whether a query's lists hold enough.
+    some = (lists.groupBy("list", F.pmod(F.xxhash64("vec_id"), F.lit(8 * count))).agg(F.min("vec_id").alias("vec_id"))
+            .groupBy("list").agg(F.slice(F.collect_set("vec_id"), 1, count + 1).alias("ids")))
+    held = session.sparkContext.broadcast({row.list: row.ids for row in some.collect()})
+    asked = (_listed(queries, shared, reach, None, held, count).join(F.broadcast(blocks), "list")
              .select("list", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), "vec_id", "vector"))
 
     def search(block: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
