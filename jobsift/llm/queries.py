@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.llm.chunk_reuse import encode_documents
+from jobsift.llm.exact_dedup import deduplicate
 from jobsift.llm.languages import label_languages, train_languages
 from jobsift.llm.line_dedup import drop_repeated_lines
 from jobsift.llm.mixing import mix_sources
+from jobsift.llm.phrases import collocations
 from jobsift.llm.simhash_groups import near_duplicate_groups
 from jobsift.llm.text_quality import quality_report
 from jobsift.llm.token_counts import document_token_counts
@@ -106,3 +108,13 @@ def languages_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents without lines that exactly or nearly repeat another."""
     return drop_repeated_lines(_documents(spark, data_dir)).select("doc_id", "text")
+
+
+def exact_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which document stays of each group with the same text."""
+    return deduplicate(_documents(spark, data_dir), f"{checkpoint_dir(spark)}/text_snapshots-{uuid.uuid4().hex}")
+
+
+def collocations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations(_documents(spark, data_dir))
