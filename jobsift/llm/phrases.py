@@ -76,16 +76,18 @@ def _last(phrase: str, words: int) -> Column:
 def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
     """(lang, phrase, words, n) of all phrases of one to three words that occur
     ``least`` times, and each language's total as the phrase without words."""
-    # Dealt out by pair, so its edges and its flow are summed without another shuffle.
-    edges = (edge_counts(docs).withColumn("pair", _first("phrase", 2)).repartition("lang", "pair")
+    # Dealt out by pair, so its edges and its flow (the null phrase) are summed
+    # without another shuffle.
+    flows = (edge_counts(docs).withColumn("pair", _first("phrase", 2)).repartition("lang", "pair")
+             .select("lang", "pair", F.explode(F.array("phrase", F.lit(None))).alias("phrase"), "n")
              .groupBy("lang", "pair", "phrase").agg(F.sum("n").alias("n")))
-    pairs = edges.groupBy("lang", "pair").agg(F.sum("n").alias("n"))
-    words = pairs.groupBy("lang", _first("pair", 1).alias("phrase")).agg(F.sum("n").alias("n"))
-    long = edges.where((F.col("phrase") != F.col("pair")) & (F.col("n") >= least))
-    short = pairs.where(F.col("pair").contains(" ") & (F.col("n") >= least))
-    common = materialize(long.select("lang", "phrase", F.lit(3).alias("words"), "n")
-                         .unionByName(short.select("lang", F.col("pair").alias("phrase"), F.lit(2).alias("words"), "n"))
-                         .unionByName(words.select("lang", "phrase", F.lit(1).alias("words"), "n")))
+    flow, often = F.col("phrase").isNull(), F.col("n") >= least
+    entry = lambda phrase, words: F.struct(phrase.alias("phrase"), F.lit(words).alias("words"))
+    found = F.array_compact(F.array(F.when(flow, entry(_first("pair", 1), 1)),
+                                    F.when(flow & often & F.col("pair").contains(" "), entry(F.col("pair"), 2)),
+                                    F.when(~flow & often & (F.col("phrase") != F.col("pair")), entry(F.col("phrase"), 3))))
+    common = materialize(flows.select("lang", F.explode(found).alias("e"), "n")
+                         .groupBy("lang", "e.phrase", "e.words").agg(F.sum("n").alias("n")))
     totals = common.where("words = 1").groupBy("lang").agg(F.sum("n").alias("n"))
     return (common.where(F.col("n") >= least)
             .unionByName(totals.select("lang", F.lit("").alias("phrase"), F.lit(0).alias("words"), "n")))
