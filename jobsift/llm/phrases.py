@@ -77,8 +77,8 @@ def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
     """(lang, phrase, words, n) of all phrases of one to three words that occur
     ``least`` times, and each language's total as the phrase without words."""
     # Dealt out by pair, so its edges and its flow (the null phrase) are summed
-    # without another shuffle.
-    flows = (edge_counts(docs).withColumn("pair", _first("phrase", 2)).repartition("lang", "pair")
+    # without another shuffle.  The pair itself is only written out after that.
+    flows = (edge_counts(docs).repartition("lang", _first("phrase", 2)).withColumn("pair", _first("phrase", 2))
              .select("lang", "pair", F.explode(F.array("phrase", F.lit(None))).alias("phrase"), "n")
              .groupBy("lang", "pair", "phrase").agg(F.sum("n").alias("n")))
     flow, often = F.col("phrase").isNull(), F.col("n") >= least
