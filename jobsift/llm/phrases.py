@@ -34,8 +34,9 @@ _HELD = 400_000
 
 
 def edge_counts(docs: DataFrame) -> DataFrame:
-    """(lang, phrase, n): occurrences of three words, and of the last two and
-    the last word of each piece.  Phrases may repeat."""
+    """(lang, phrase, n): occurrences of three words, with a tab before the
+    third, and of the last two and the last word of each piece.  Phrases may
+    repeat."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters: dict[str, Counter] = {}
         for batch in batches:
@@ -43,10 +44,10 @@ def edge_counts(docs: DataFrame) -> DataFrame:
                 found: list[bytes] = []
                 for piece in (text.as_py() or b"").lower().translate(_PIECE_ENDS).split(b"\n"):
                     if words := piece.split():
-                        found += map(b" ".join, zip(words, words[1:], words[2:]))
                         found.append(words[-1])
-                        if len(words) > 1:
-                            found.append(b" ".join(words[-2:]))
+                        pairs = list(map(b" ".join, zip(words, words[1:])))
+                        found += map(b"\t".join, zip(pairs, words[2:]))
+                        found += pairs[-1:]
                 counters.setdefault(lang, Counter()).update(found)
                 if sum(map(len, counters.values())) > _HELD:
                     yield from counted(counters)
@@ -76,16 +77,17 @@ def _last(phrase: str, words: int) -> Column:
 def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
     """(lang, phrase, words, n) of all phrases of one to three words that occur
     ``least`` times, and each language's total as the phrase without words."""
-    # Dealt out by pair, so its edges and its flow (the null phrase) are summed
+    # Dealt out by pair, so its edges and its flow (nothing next) are summed
     # without another shuffle.  The pair itself is only written out after that.
-    flows = (edge_counts(docs).repartition("lang", _first("phrase", 2)).withColumn("pair", _first("phrase", 2))
-             .select("lang", "pair", F.explode(F.array("phrase", F.lit(None))).alias("phrase"), "n")
-             .groupBy("lang", "pair", "phrase").agg(F.sum("n").alias("n")))
-    flow, often = F.col("phrase").isNull(), F.col("n") >= least
+    pair, following = (F.substring_index("phrase", "\t", side) for side in (1, -1))
+    flows = (edge_counts(docs).repartition("lang", pair)
+             .select("lang", pair.alias("pair"), F.explode(F.array(following, F.lit(None))).alias("next"), "n")
+             .groupBy("lang", "pair", "next").agg(F.sum("n").alias("n")))
+    flow, often = F.col("next").isNull(), F.col("n") >= least
     entry = lambda phrase, words: F.struct(phrase.alias("phrase"), F.lit(words).alias("words"))
     found = F.array_compact(F.array(F.when(flow, entry(_first("pair", 1), 1)),
                                     F.when(flow & often & F.col("pair").contains(" "), entry(F.col("pair"), 2)),
-                                    F.when(~flow & often & (F.col("phrase") != F.col("pair")), entry(F.col("phrase"), 3))))
+                                    F.when(~flow & often & (F.col("next") != F.col("pair")), entry(F.concat_ws(" ", "pair", "next"), 3))))
     common = materialize(flows.select("lang", F.explode(found).alias("e"), "n")
                          .groupBy("lang", "e.phrase", "e.words").agg(F.sum("n").alias("n")))
     totals = common.where("words = 1").groupBy("lang").agg(F.sum("n").alias("n"))
