@@ -18,6 +18,7 @@ from jobsift.functions.emails import extract_emails
 from jobsift.functions.pay import annualize_pay, with_description_pay
 from jobsift.operators import current as cur
 from jobsift.operators.clusters import duplicate_clusters
+from jobsift.operators.consolidate import consolidate_jobs
 from jobsift.operators.search_answers import answer_searches
 from jobsift.operators import filters
 from jobsift.operators.normalize import normalize_postings
@@ -180,6 +181,14 @@ def expired_postings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.expired_postings(read_job_posts(spark, data_dir))
 
 
+def posting_lifetimes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.posting_lifetimes(read_job_posts(spark, data_dir))
+
+
+def field_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.field_coverage(read_job_posts(spark, data_dir))
+
+
 def company_posting_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.company_posting_counts(
         current(spark, data_dir, ["company", "is_remote", "compensation"]))
@@ -192,6 +201,15 @@ def cross_site_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, data_dir, ["external_apply_url", "job_url_direct", "company", "title", "location"]))
 
 
+MERGED_FIELDS = ["title", "company", "location", "description", "compensation", "date_posted", "job_url"]
+
+
+def consolidate_jobs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per real job, with the best-known value of each field and
+    all its links."""
+    return consolidate_jobs(current(spark, data_dir, MERGED_FIELDS), cross_site_duplicates_job(spark, data_dir))
+
+
 def search_postings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved search answered against the current postings: each
     search's requested page of postings per site, ranked newest first."""

@@ -526,3 +526,58 @@ SELECT run_id,
        CASE WHEN anywhere THEN 'STATE' WHEN ok AND t IS NOT NULL AND regexp_full_match(coalesce(id, ''), '[0-9]+') THEN t END AS location_type
 FROM r
 """
+
+CONSOLIDATED_JOBS = f"""
+WITH clusters AS ({DUPLICATE_CLUSTERS}),
+cur AS (SELECT c.*, site || ':' || posting_key AS node, min(first_at) AS first_seen_at
+        FROM {_CURRENT} c
+        JOIN (SELECT site, coalesce(id, job_url) AS posting_key, min(captured_at) AS first_at FROM job_posts GROUP BY ALL) f
+        USING (site, posting_key) GROUP BY ALL),
+named AS (SELECT cur.*, coalesce(cluster_id, node) AS job_id FROM cur LEFT JOIN clusters USING (site, posting_key))
+SELECT job_id,
+  first(title ORDER BY captured_at DESC, node) FILTER (WHERE {_trim("title")} <> '') AS title,
+  first(company ORDER BY captured_at DESC, node) FILTER (WHERE {_trim("company")} <> '') AS company,
+  first(location ORDER BY captured_at DESC, node) FILTER (WHERE location IS NOT NULL) AS location,
+  first(description ORDER BY captured_at DESC, node) FILTER (WHERE {_trim("description")} <> '') AS description,
+  first(compensation ORDER BY captured_at DESC, node) FILTER (WHERE compensation IS NOT NULL) AS compensation,
+  first(date_posted ORDER BY captured_at DESC, node) FILTER (WHERE date_posted IS NOT NULL) AS date_posted,
+  list_sort(list(DISTINCT site)) AS sites, list_sort(list(DISTINCT job_url)) AS job_urls, count(*) AS postings,
+  min(first_seen_at) AS first_seen_at, max(captured_at) AS last_seen_at
+FROM named GROUP BY job_id
+"""
+
+POSTING_LIFETIMES = f"""
+WITH cur AS ({CURRENT_POSTINGS}),
+aged AS (SELECT site, CAST(floor((epoch_us(captured_at) - epoch_us(least(coalesce(date_posted, first_seen_at), first_seen_at)))
+                                 / 86400e6) AS INT) AS age_days,
+                captured_at < (SELECT max(captured_at) - to_hours(7 * 24) FROM job_posts) AS closed
+         FROM cur),
+ages AS (SELECT site, age_days, count(*) AS reached, count(*) FILTER (WHERE closed) AS closed FROM aged GROUP BY ALL),
+risk AS (SELECT site, age_days, closed, (SELECT sum(reached) FROM ages o WHERE o.site = a.site AND o.age_days >= a.age_days) AS at_risk
+         FROM ages a WHERE closed > 0)
+SELECT site, age_days, CAST(at_risk AS BIGINT) AS at_risk, closed,
+       (SELECT product(1 - o.closed / o.at_risk) FROM risk o WHERE o.site = r.site AND o.age_days <= r.age_days) AS survival
+FROM risk r
+"""
+
+_TEXTS = ("id title company company_url company_logo company_industry job_url job_url_direct work_from_home_type description "
+          "description_format job_level job_function experience_range listing_type external_apply_url").split()
+_LISTS = "job_type skills emails".split()
+_PLAIN = "company_rating company_reviews_count vacancy_count is_remote date_posted".split()
+_FILLED = {
+    **{f: f"coalesce({_trim(f)} <> '', false)" for f in _TEXTS}, **{f: f"{f} IS NOT NULL" for f in _PLAIN},
+    **{f: f"coalesce(len(list_filter({f}, lambda x: coalesce({_trim('x')} <> '', false))) > 0, false)" for f in _LISTS},
+    "location": " OR ".join(f"coalesce({_trim(f'location.{f}')} <> '', false)" for f in ("country", "city", "state", "display")),
+    "compensation": "compensation.min_amount IS NOT NULL OR compensation.max_amount IS NOT NULL OR " + " OR ".join(
+        f"coalesce({_trim(f'compensation.{f}')} <> '', false)" for f in ("interval", "currency", "salary_source")),
+    "metadata": f"""coalesce({_trim("metadata")} <> '' AND NOT regexp_matches(metadata, '^\\s*\\{{\\s*\\}}\\s*$'), false)""",
+}
+
+FIELD_COVERAGE = f"""
+WITH flags AS (SELECT site, CAST(date_trunc('week', {_utc_date("captured_at")}) AS DATE) AS week,
+                      unnest([{", ".join(f"{{'field': '{f}', 'filled': {test}}}" for f, test in _FILLED.items())}]) AS f
+               FROM {_DISTINCT_POSTS}),
+counts AS (SELECT site, week, f.field AS field, count(*) AS postings, count(*) FILTER (WHERE f.filled) AS filled FROM flags GROUP BY ALL)
+SELECT *, filled / postings AS share, lag(filled / postings) OVER (PARTITION BY site, field ORDER BY week) AS previous_share
+FROM counts
+"""
