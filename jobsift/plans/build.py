@@ -32,7 +32,7 @@ def kept_pages(scanned: scans.ScannedCaptures) -> tuple[DataFrame, DataFrame]:
     cut = materialize(cut_page_sequences(status))
     first_capture = status.groupBy("run_id", "site", "page_no").agg(F.min("capture_id").alias("capture_id"))
     kept = cut.where("kept").join(first_capture, ["run_id", "site", "page_no"]).select("capture_id")
-    stops = cut.where(~F.col("kept")).select("run_id", "site", "stop_reason")
+    stops = cut.where(~F.col("kept")).select("run_id", "site", "stop_reason", F.col("page_no").alias("stop_page"))
     captured = status.select("run_id", "site", F.lit(True).alias("captured")).distinct()
     return kept, captured.join(stops, ["run_id", "site"], "left")
 
@@ -56,7 +56,7 @@ def site_outcomes(searches: DataFrame, captures: DataFrame, stops: DataFrame) ->
     failed = (holds(F.col("severity") == "error") & F.col("captured").isNull()
               | holds((F.col("site") == "indeed") & (F.col("stop_reason") == "failed")))
     serves = ~failed & F.col("place_warning").isNull()
-    return rows.select("run_id", "site", "site_pos", "results_wanted", "code", "severity", "stop_reason",
+    return rows.select("run_id", "site", "site_pos", "results_wanted", "code", "severity", "stop_reason", "stop_page",
                        "place_warning", failed.alias("failed"), serves.alias("serves"))
 
 

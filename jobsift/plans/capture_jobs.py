@@ -19,6 +19,7 @@ from jobsift.operators import searches as srch
 from jobsift.operators.details import join_glassdoor_details, join_linkedin_details
 from jobsift.operators.pages import cut_page_sequences
 from jobsift.plans import build
+from jobsift.plans.run_results import run_results
 from jobsift.schemas import POSTING_FIELDS
 from jobsift.session import table_path
 from jobsift.sinks.tables import overwrite
@@ -268,3 +269,10 @@ def summarize_runs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     checked, outcomes, failures = build.build_postings(captures, searches)
     site_runs = build.summarize_site_runs(outcomes, checked.where("valid"), failures, captures)
     return build.summarize_runs(site_runs, searches, captures)
+
+
+def run_results_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole result of every run: outcome, errors and ordered postings."""
+    captures, searches = _inputs(spark, data_dir)
+    checked, outcomes, _ = build.build_postings(captures, searches)
+    return run_results(captures, searches, checked.where("valid"), outcomes)
