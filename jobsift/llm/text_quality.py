@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 #: Buckets that n-grams are hashed into.
 BUCKETS = 10_000
+#: Trusted documents counted (on average), a sample that is sent everywhere.
+TRUSTED_DOCUMENTS = 20_000
 #: Documents whose mean ratio is lower resemble the raw corpus at its worst.
 LEAST_RATIO = -0.3
 #: Fewer words, or a larger share of repeated ones, fail a document outright.
@@ -45,11 +47,13 @@ def _pair_bucket(tokens: str, token: Column, i: Column) -> Column:
 def ngram_log_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
     """log(share among trusted documents / share in all ``docs``) of each bucket.
 
-    ``trusted`` lists the doc_id of trusted documents.  One is added to every
-    count.
+    ``trusted`` lists the doc_id of trusted documents, of which a bounded sample
+    is counted; the corpus is counted whole.  One is added to every count.
     """
     marked = trusted.select(F.col("doc_id").alias("_trusted_id")).where("_trusted_id is not null").distinct()
-    ids = docs.select("doc_id", "text").join(marked, F.col("doc_id") == F.col("_trusted_id"), "left")
+    share = min(1.0, TRUSTED_DOCUMENTS / max(1, marked.count()))
+    sampled = marked.where(F.pmod(F.xxhash64("_trusted_id"), F.lit(1 << 20)) < share * (1 << 20))
+    ids = docs.select("doc_id", "text").join(F.broadcast(sampled), F.col("doc_id") == F.col("_trusted_id"), "left")
     rows = ids.select(F.col("_trusted_id").isNotNull().cast("long").alias("is_trusted"), _tokens("text").alias("tokens"))
     # Hashed after the tokens are rows: generated code is faster than array lambdas.
     following = F.slice("tokens", F.lit(2), F.greatest(F.size("tokens"), F.lit(1)))

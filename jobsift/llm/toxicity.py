@@ -25,12 +25,14 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobsift.session import materialize
+
 #: Bounds of what the model is fitted on: labelled documents (on average),
 #: lines of each label, and characters of such a line (longer ones are cut).
 TRAINING_DOCUMENTS, TRAINING_LINES, LINE_CHARACTERS = 20_000, 2_000, 600
-#: Toxic uses that a feature needs for each clean one, how many features may
-#: pass by chance, and the most features looked at and kept.
-TOXIC_PER_CLEAN, CHANCE_FEATURES, MOST_CANDIDATES, MOST_FEATURES = 20, 0.01, 200_000, 20_000
+#: Toxic uses that a feature needs for each clean one, and how many features may
+#: pass by chance.
+TOXIC_PER_CLEAN, CHANCE_FEATURES = 5, 0.01
 #: Lengths of word beginnings that are features.
 PREFIXES = (4, 5, 6)
 
@@ -114,13 +116,17 @@ def _words(text: str) -> Column:
 
 
 def _uses(rows: DataFrame) -> DataFrame:
-    """(feature, word before it, document) of texts."""
-    pairs = rows.select("doc_id", _words("text").alias("words")).select("doc_id", F.explode(F.transform(
-        "words", lambda w, i: F.struct(w.alias("word"), F.coalesce(F.get("words", i - 1), F.lit("")).alias("before")))).alias("p"))
-    features = F.array(F.col("p.word"), *(F.when(F.length("p.word") >= n, F.concat(F.substring("p.word", 1, n), F.lit("*")))
-                                          for n in PREFIXES))
-    return (pairs.where("p.word <> ''").select("doc_id", F.explode(features).alias("feature"), "p.before")
-            .where("feature is not null"))
+    """(feature, word before it, document) of texts.
+
+    A word and the one before it count once for each document.  Repeats go
+    inside the document, so no row is shuffled for that."""
+    words = rows.select("doc_id", _words("text").alias("words"))
+    # Strings, as lists of structs would be searched one by one for repeats.
+    said = F.array_distinct(F.transform("words", lambda w, i: F.concat(w, F.lit(" "), F.coalesce(F.get("words", i - 1), F.lit("")))))
+    pairs = words.select("doc_id", F.explode(said).alias("pair")).select(
+        "doc_id", F.substring_index("pair", " ", 1).alias("word"), F.substring_index("pair", " ", -1).alias("before")).where("word <> ''")
+    features = F.array("word", *(F.when(F.length("word") >= n, F.concat(F.substring("word", 1, n), F.lit("*"))) for n in PREFIXES))
+    return pairs.select("doc_id", F.explode(features).alias("feature"), "before").where("feature is not null")
 
 
 def toxic_features(labelled: DataFrame) -> list[str]:
@@ -137,13 +143,13 @@ def toxic_features(labelled: DataFrame) -> list[str]:
         return []
     share = sizes[1] / sum(sizes.values())
     least = math.log(max(1, toxic.count()) / CHANCE_FEATURES) / -math.log(min(share, 0.5))
-    toxic = toxic.where(F.col("uses") >= max(2.0, least)).orderBy(F.desc("uses"), "feature").limit(MOST_CANDIDATES)
-    # Few enough to send everywhere, so clean texts are not shuffled for them.
+    toxic = toxic.where(F.col("uses") >= max(2.0, least))
+    # Words of a bounded sample of documents: few enough to send everywhere, so
+    # clean texts are not shuffled for them.
     clean = (_uses(labelled.where("toxic = 0")).join(F.broadcast(toxic.select("feature")), "feature", "left_semi")
-             .distinct().groupBy("feature").agg(F.count("*").alias("clean")))
+             .groupBy("feature").agg(F.count("*").alias("clean")))
     apart = (toxic.join(clean, "feature", "left")
-             .where(F.col("uses") >= TOXIC_PER_CLEAN * F.coalesce("clean", F.lit(0)))
-             .orderBy(F.desc("uses"), "feature").limit(MOST_FEATURES))
+             .where(F.col("uses") >= TOXIC_PER_CLEAN * F.coalesce("clean", F.lit(0))).orderBy(F.desc("uses"), "feature"))
     return [row.feature for row in apart.collect()]
 
 
@@ -210,7 +216,7 @@ def train_field(docs: DataFrame, labels: DataFrame) -> ChainField:
     known = labels.select("doc_id", "toxic").where("toxic is not null and doc_id is not null").dropDuplicates(["doc_id"])
     share = min(1.0, TRAINING_DOCUMENTS / max(1, known.count()))
     sampled = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
-    labelled = docs.select("doc_id", "text").where("text is not null").join(sampled, "doc_id")
+    labelled = materialize(docs.select("doc_id", "text").where("text is not null").join(sampled, "doc_id"))
     features = toxic_features(labelled)
     lines = labelled.select(F.explode(_training_lines("text")).alias("line"), "toxic").where("line <> ''").distinct()
     picked = [(row.line, row.toxic) for toxic in (0, 1) for row in
