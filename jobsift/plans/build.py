@@ -26,6 +26,10 @@ from jobsift.session import materialize
 from jobsift.sources import captures as scans
 
 
+#: Glassdoor serves nothing from this offset on.
+GLASSDOOR_REACH = 900
+
+
 def kept_pages(scanned: scans.ScannedCaptures) -> tuple[DataFrame, DataFrame]:
     """(capture_id) of the search pages each run used, and each run-site's stop."""
     status = materialize(scanned.page_status)
@@ -56,6 +60,9 @@ def site_outcomes(searches: DataFrame, captures: DataFrame, stops: DataFrame) ->
     failed = (holds(F.col("severity") == "error") & F.col("captured").isNull()
               | holds((F.col("site") == "indeed") & (F.col("stop_reason") == "failed")))
     serves = ~failed & F.col("place_warning").isNull()
+    too_far = (F.col("site") == "glassdoor") & (F.col("offset") >= GLASSDOOR_REACH)
+    rows = rows.withColumn("place_warning", F.when(too_far, f"glassdoor lists no jobs from offset {GLASSDOOR_REACH} on")
+                           .otherwise(F.col("place_warning")))
     return rows.select("run_id", "site", "site_pos", "results_wanted", "code", "severity", "stop_reason", "stop_page",
                        "place_warning", failed.alias("failed"), serves.alias("serves"))
 
@@ -109,7 +116,9 @@ def build_postings(captures: DataFrame, searches: DataFrame) -> tuple[DataFrame,
     # Materialized before anyone filters on ``valid``: pushing that filter
     # through the per-site projections would copy every check into each
     # branch of the plan.
-    failures = classify_failures(captures).unionByName(unreadable_elements(scanned.naukri_jobs), allowMissingColumns=True)
+    failures = classify_failures(captures)
+    for lost in (unreadable_elements(scanned.naukri_jobs), failed_details(cards, "linkedin"), failed_details(listings, "glassdoor")):
+        failures = failures.unionByName(lost, allowMissingColumns=True)
     return materialize(checked), outcomes, failures
 
 
@@ -120,6 +129,13 @@ def unreadable_elements(naukri_jobs: DataFrame) -> DataFrame:
         F.lit(False).alias("retriable"), F.lit("warning").alias("severity"), F.lit("job skipped").alias("message"))
 
 
+def failed_details(jobs: DataFrame, site: str) -> DataFrame:
+    """A warning for each returned job whose detail page gave nothing."""
+    return jobs.where("warning is not null").select(
+        "capture_id", "run_id", F.lit(site).alias("site"), F.lit("detail").alias("kind"), "page_no", F.lit("DETAIL_LOST").alias("code"),
+        F.lit(False).alias("retriable"), F.lit("warning").alias("severity"), F.lit("job kept without its detail page").alias("message"))
+
+
 def summarize_site_runs(outcomes: DataFrame, postings: DataFrame, failures: DataFrame,
                         captures: DataFrame) -> DataFrame:
     """Per run and requested site: requested and returned counts, duration

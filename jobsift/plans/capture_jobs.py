@@ -16,9 +16,10 @@ from jobsift.functions.pay import (pay_from_card_labels, pay_from_inr_labels, pa
 from jobsift.operators import conform as C
 from jobsift.operators import failures as fail
 from jobsift.operators import searches as srch
-from jobsift.operators.details import join_glassdoor_details, join_linkedin_details
+from jobsift.operators.details import join_glassdoor_details, join_linkedin_details, missing_details
 from jobsift.operators.pages import cut_page_sequences
 from jobsift.plans import build
+from jobsift.plans.lost_data import lost_data
 from jobsift.plans.run_results import run_results
 from jobsift.schemas import POSTING_FIELDS
 from jobsift.session import table_path
@@ -222,29 +223,7 @@ def union_sites_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_detail_fetches_job(spark: SparkSession, data_dir: str) -> DataFrame:
     captures, searches = _inputs(spark, data_dir)
-    return fail_missing_details(captures, searches)
-
-
-def fail_missing_details(captures: DataFrame, searches: DataFrame) -> DataFrame:
-    """LinkedIn cards of detail-fetching runs and numeric Glassdoor listings
-    without a good detail capture; ``failed`` when some detail capture exists."""
-    fetching = searches.where(F.coalesce(F.col("fetch_description"), F.lit(False))).select("run_id")
-    cards = (scans.scan_linkedin_cards(captures).join(fetching, "run_id", "left_semi")
-             .select("run_id", F.lit("linkedin").alias("site"), F.col("card_id").alias("job_key")))
-    listings = (scans.scan_glassdoor_pages(captures).where(F.col("listing_id").rlike(r"^\d+$"))
-                .select("run_id", F.lit("glassdoor").alias("site"), F.col("listing_id").alias("job_key")))
-    wanted = cards.unionByName(listings).distinct()
-    good_li = (scans.captures_of(captures, "linkedin", "detail").where(scans.linkedin_detail_ok())
-               .select("run_id", F.lit("linkedin").alias("site"), "job_key"))
-    good_gd = (scans.scan_glassdoor_details(captures).where(F.col("description").isNotNull())
-               .select("run_id", F.lit("glassdoor").alias("site"), "job_key"))
-    good = good_li.unionByName(good_gd)
-    tried = (captures.where((F.col("kind") == "detail") & F.col("site").isin("linkedin", "glassdoor"))
-             .select("run_id", "site", "job_key").distinct().withColumn("_tried", F.lit(True)))
-    missing = wanted.join(good, ["run_id", "site", "job_key"], "left_anti")
-    return missing.join(tried, ["run_id", "site", "job_key"], "left").select(
-        "run_id", "site", "job_key",
-        F.when(F.coalesce(F.col("_tried"), F.lit(False)), "failed").otherwise("never_fetched").alias("reason"))
+    return missing_details(scans.scan_linkedin_cards(captures), scans.scan_glassdoor_pages(captures), captures, searches)
 
 
 def build_postings_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -276,3 +255,8 @@ def run_results_job(spark: SparkSession, data_dir: str) -> DataFrame:
     captures, searches = _inputs(spark, data_dir)
     checked, outcomes, _ = build.build_postings(captures, searches)
     return run_results(captures, searches, checked.where("valid"), outcomes)
+
+
+def lost_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everything that runs lost on sites that still succeeded."""
+    return lost_data(*_inputs(spark, data_dir))
