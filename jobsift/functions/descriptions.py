@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from jobsift.functions.html import document_text
+from jobsift.functions.html import document_text, readable_text
 from jobsift.functions.text import col_of, collapse_ws
 
 
@@ -17,7 +17,13 @@ def html_to_text(markup: pd.Series) -> pd.Series:
     return markup.map(lambda m: document_text(m) if isinstance(m, str) else None)
 
 
-def description_text(description: Column | str) -> Column:
+@F.pandas_udf(T.StringType())
+def html_to_readable(markup: pd.Series) -> pd.Series:
+    """What a reader sees, with text nodes kept apart."""
+    return markup.map(lambda m: readable_text(m) if isinstance(m, str) else None)
+
+
+def description_text(description: Column | str, to_text=html_to_text) -> Column:
     """Plain text of an HTML description; null for null or empty input.
 
     Text without ``<`` or ``&`` needs no parsing and is not sent to Python.
@@ -25,7 +31,7 @@ def description_text(description: Column | str) -> Column:
     d = col_of(description)
     marked = d.contains("<") | d.contains("&")
     # Spark runs the function for every row, so other rows give it null.
-    return F.when(marked, html_to_text(F.when(marked, d))).when(d != "", collapse_ws(d))
+    return F.when(marked, to_text(F.when(marked, d))).when(d != "", collapse_ws(d))
 
 
 def description_out(description: Column | str, fmt: Column | str, text: Column) -> Column:

@@ -63,23 +63,32 @@ _MARKUP = re.compile(
     r"|</?[a-z]" + _TAG_REST + r"|<(?:[!?]|/(?!\Z))[^>]*(?:>|\Z)", re.IGNORECASE | re.DOTALL | re.ASCII)
 
 
+def _texts(markup: str):
+    """(text, element) of a document's texts in order; the element is named
+    where its content is text only."""
+    at = 0
+    for found in _MARKUP.finditer(markup):
+        yield unescape(markup[at:found.start()]), None
+        if found["only"]:
+            only = found["only"].lower()
+            yield unescape(found["content"]) if only in ("textarea", "title") else found["content"], only
+        at = found.end()
+    yield unescape(markup[at:]), None
+
+
 def document_text(markup: str | None) -> str | None:
     """All text nodes of an HTML document in order, white space collapsed.
 
     Blocks are not separated (``<p>a</p><p>b</p>`` gives ``ab``); script and
     style text is kept; character references are decoded.
     """
-    if markup is None or markup == "":
-        return None
-    parts, at = [], 0
-    for found in _MARKUP.finditer(markup):
-        parts.append(unescape(markup[at:found.start()]))
-        if found["only"]:
-            decoded = found["only"].lower() in ("textarea", "title")
-            parts.append(unescape(found["content"]) if decoded else found["content"])
-        at = found.end()
-    parts.append(unescape(markup[at:]))
-    return collapse("".join(parts))
+    return collapse("".join(text for text, _ in _texts(markup))) if markup else None
+
+
+def readable_text(markup: str | None) -> str | None:
+    """The text a reader sees, with a space between text nodes: no script or
+    style, and list items do not run together."""
+    return collapse(" ".join(text for text, only in _texts(markup) if only not in ("script", "style"))) if markup else None
 
 
 class Element:

@@ -21,6 +21,7 @@ from jobsift.operators.clusters import duplicate_clusters
 from jobsift.operators.consolidate import consolidate_jobs
 from jobsift.operators.search_answers import answer_searches
 from jobsift.operators import filters
+from jobsift.operators.skill_tags import tag_skills
 from jobsift.operators.normalize import normalize_postings
 from jobsift.operators.sequence import dedupe_first_seen, job_key, slice_per_site, sort_postings
 from jobsift.operators.validate import split_valid, validate_postings
@@ -210,6 +211,11 @@ def consolidate_jobs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return consolidate_jobs(current(spark, data_dir, MERGED_FIELDS), cross_site_duplicates_job(spark, data_dir))
 
 
+def tag_skills_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known skills of every current posting, tagged or found in its text."""
+    return tag_skills(current(spark, data_dir, ["title", "description", "skills"]), read_job_posts(spark, data_dir))
+
+
 def search_postings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved search answered against the current postings: each
     search's requested page of postings per site, ranked newest first."""
