@@ -13,6 +13,7 @@ import pytest
 from jobsift.llm.conversation_trie import conversation_trie, turn_sequences
 from jobsift.llm.exact_dedup import deduplicate
 from jobsift.llm.fuse_filter import build_filter, may_contain
+from jobsift.llm.line_dedup import drop_repeated_lines
 from jobsift.llm.phrases import collocations, folded_pairs, phrase_counts, repeated_passages
 
 
@@ -123,3 +124,10 @@ def test_conversation_trie(spark):
     assert Counter(map(tuple, got)) == plain_trie(conversations)
     turnless = sequences.limit(0).unionByName(sequences.selectExpr("conv_id", "slice(turns, 1, 0) as turns").where("conv_id in (3, 4)"))
     assert [tuple(r)[:7] for r in conversation_trie(turnless).collect()] == [(3, 0, None, 2, 0, 1, 0)]
+
+
+def test_rows_that_share_an_id_keep_their_own_lines(spark):
+    rows = [(0, "alpha", "x"), (1, "keep one\nalpha", "y"), (1, "keep two\nonly here", "z"), (2, "only here\nlast", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _repeats string")
+    got = sorted(map(tuple, drop_repeated_lines(docs).collect()), key=str)
+    assert got == [(0, "alpha", "x"), (1, "keep one", "y"), (1, "keep two\nonly here", "z"), (2, "last", None)]
