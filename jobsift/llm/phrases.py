@@ -16,7 +16,9 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -74,22 +76,32 @@ def _last(phrase: str, words: int) -> Column:
     return F.substring_index(phrase, " ", -words)
 
 
+def _flows(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """Counts of a partition's phrases: those of three and two words that occur
+    ``least`` times, and what its pairs add to each first word."""
+    found = [batch for batch in batches if batch.num_rows]
+    if not found:
+        return
+    total = lambda table, key: table.group_by(["lang", key], use_threads=False).aggregate([("n", "sum")]).rename_columns(["lang", key, "n"])
+    begin = lambda text, mark: pc.list_element(pc.split_pattern(text, mark, max_splits=1), 0)
+    edges = total(pa.Table.from_batches(found), "phrase")
+    pairs = total(edges.append_column("pair", begin(edges["phrase"], "\t")), "pair")
+    words = total(pairs.append_column("word", begin(pairs["pair"], " ")), "word")
+    often = lambda table, key, mark: table.filter(pc.and_(pc.greater_equal(table["n"], least), pc.match_substring(table[key], mark)))
+    edges, pairs = often(edges, "phrase", "\t"), often(pairs, "pair", " ")
+    for size, table, phrases in ((3, edges, pc.replace_substring(edges["phrase"], "\t", " ")), (2, pairs, pairs["pair"]), (1, words, words["word"])):
+        sizes = pa.array(np.full(len(table), size, np.int32))
+        yield from pa.table([table["lang"], phrases, sizes, table["n"]], ["lang", "phrase", "words", "n"]).to_batches(50_000)
+
+
 def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
     """(lang, phrase, words, n) of all phrases of one to three words that occur
     ``least`` times, and each language's total as the phrase without words."""
-    # Dealt out by pair, so its edges and its flow (nothing next) are summed
-    # without another shuffle.  The pair itself is only written out after that.
-    pair, following = (F.substring_index("phrase", "\t", side) for side in (1, -1))
-    flows = (edge_counts(docs).repartition("lang", pair)
-             .select("lang", pair.alias("pair"), F.explode(F.array(following, F.lit(None))).alias("next"), "n")
-             .groupBy("lang", "pair", "next").agg(F.sum("n").alias("n")))
-    flow, often = F.col("next").isNull(), F.col("n") >= least
-    entry = lambda phrase, words: F.struct(phrase.alias("phrase"), F.lit(words).alias("words"))
-    found = F.array_compact(F.array(F.when(flow, entry(_first("pair", 1), 1)),
-                                    F.when(flow & often & F.col("pair").contains(" "), entry(F.col("pair"), 2)),
-                                    F.when(~flow & often & (F.col("next") != F.col("pair")), entry(F.concat_ws(" ", "pair", "next"), 3))))
-    common = materialize(flows.select("lang", F.explode(found).alias("e"), "n")
-                         .groupBy("lang", "e.phrase", "e.words").agg(F.sum("n").alias("n")))
+    # Dealt out by pair, so a task sums its edges and their flow on its own.
+    pair = F.substring_index("phrase", "\t", 1)
+    common = materialize(edge_counts(docs).repartition("lang", pair)
+                         .mapInArrow(lambda batches: _flows(batches, least), "lang string, phrase string, words int, n long")
+                         .groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")))
     totals = common.where("words = 1").groupBy("lang").agg(F.sum("n").alias("n"))
     return (common.where(F.col("n") >= least)
             .unionByName(totals.select("lang", F.lit("").alias("phrase"), F.lit(0).alias("words"), "n")))
