@@ -112,7 +112,7 @@ def build_postings(captures: DataFrame, searches: DataFrame) -> tuple[DataFrame,
     normalized = normalize_postings(postings, F.col("country_key"), F.col("fmt"), F.col("annual"))
     fetched = captures.select("capture_id", F.col("fetched_at").alias("captured_at")).dropDuplicates(["capture_id"])
     checked = validate_postings(normalized.join(fetched, "capture_id", "left").select(
-        *POSTING_FIELDS, "run_id", "page_no", "pos", "captured_at", "rank", "capture_id"))
+        *POSTING_FIELDS, "run_id", "job_key", "page_no", "pos", "captured_at", "rank", "capture_id"))
     # Materialized before anyone filters on ``valid``: pushing that filter
     # through the per-site projections would copy every check into each
     # branch of the plan.

@@ -229,7 +229,7 @@ def missing_detail_fetches_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_postings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build postings from all captured runs; write postings and rejects."""
     captures, searches = _inputs(spark, data_dir)
-    checked, _, _ = build.build_postings(captures, searches)
+    checked = build.build_postings(captures, searches)[0].drop("job_key")
     valid = checked.where("valid").drop("valid", "reasons")
     rejects = checked.where(~F.col("valid")).drop("valid")
     postings = overwrite(valid, table_path(spark, data_dir, "postings"), ["site"])

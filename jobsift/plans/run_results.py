@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from jobsift.operators.failures import capture_outcomes
-from jobsift.operators.sequence import job_key
 from jobsift.plans import build
 
 ERRORS = "array<struct<site:string,code:string,retriable:boolean,status_code:int>>"
@@ -40,7 +39,7 @@ def ordered_postings(returned: DataFrame) -> DataFrame:
     first, title as people sort it, then as they arrived."""
     undated = F.col("date_posted").isNull()
     order = F.struct("site", undated.alias("undated"), (-F.unix_micros("date_posted")).alias("newest"),
-                     F.collate("title", "UNICODE").alias("title"), "page_no", "pos", job_key().alias("job_key"))
+                     F.collate("title", "UNICODE").alias("title"), "page_no", "pos", "job_key")
     return returned.groupBy("run_id").agg(F.transform(
         F.sort_array(F.collect_list(order)), lambda p: F.struct(p["site"], p["job_key"])).alias("postings"))
 

@@ -53,14 +53,14 @@ def test_results_of_all_runs(spark, tables):
         "whole": "complete", "part": "partial", "strict": "failed", "never": "partial"}
     url = "https://www.indeed.com/viewjob?jk="
     assert [(p.site, p.job_key.removeprefix(url)) for p in got["whole"].postings] == [
-        ("indeed", "e"), ("indeed", "c"), ("indeed", "b"), ("indeed", "a"), ("indeed", "d"), ("naukri", "nk-71")]
+        ("indeed", "e"), ("indeed", "c"), ("indeed", "b"), ("indeed", "a"), ("indeed", "d"), ("naukri", "71")]
     assert got["whole"].errors == [] and got["whole"].sites_succeeded == ["naukri", "indeed"]
     assert [tuple(e) for e in got["part"].errors] == [("indeed", "BLOCKED", True, 403)]
     assert [tuple(e) for e in got["strict"].errors] == [("indeed", "PARSER_ERROR", False, 200)]
     assert [tuple(e) for e in got["never"].errors] == [("linkedin", "INVALID_INPUT", False, None)]
     for run in ("part", "strict"):
         assert (got[run].sites_requested, got[run].sites_failed) == (["naukri", "indeed"], ["indeed"])
-        assert [tuple(p) for p in got[run].postings] == [("naukri", "nk-71")]
+        assert [tuple(p) for p in got[run].postings] == [("naukri", "71")]
     assert got["never"].postings == []
 
 
