@@ -131,3 +131,35 @@ def test_rows_that_share_an_id_keep_their_own_lines(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, _repeats string")
     got = sorted(map(tuple, drop_repeated_lines(docs).collect()), key=str)
     assert got == [(0, "alpha", "x"), (1, "keep one", "y"), (1, "keep two\nonly here", "z"), (2, "last", None)]
+
+
+def word_edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_alike_lines_are_those_of_a_comparison_of_all_pairs(spark):
+    # Invented lines: variants of a few, with words in common that crowd them on the same pairs.
+    draw = random.Random(6)
+    word = lambda: f"w{draw.randrange(400)}"
+    bases = [[word() for _ in range(draw.choice([5, 9, 10, 14, 23, 300]))] for _ in range(8)]
+    lines = []
+    for n in range(220):
+        line = list(draw.choice(bases))
+        for _ in range(draw.randrange(0, len(line) // 4 + 1)):
+            at = draw.randrange(len(line))
+            line[at:at + draw.randrange(2)] = [word() for _ in range(draw.randrange(2))]
+        lines.append(line + ["read", "more", "here"] * (n % 2))
+    groups = list(range(len(lines)))
+    for i, a in enumerate(lines):
+        for j in range(i):
+            if a == lines[j] or min(len(a), len(lines[j])) >= 5 and word_edits(a, lines[j]) <= max(len(a), len(lines[j])) // 5:
+                groups = [groups[j] if g == groups[i] else g for g in groups]
+    first = {g: i for i, g in reversed(list(enumerate(groups)))}
+    docs = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(lines)], "doc_id long, text string")
+    got = {r.doc_id for r in drop_repeated_lines(docs).collect() if r.text}
+    assert got == set(first.values())
