@@ -1,79 +1,27 @@
 """HTML reading for descriptions and LinkedIn pages.
 
 Spark has no tolerant HTML parser, so this is the one place where Python
-runs per value: Arrow-batched UDFs call the helpers below.  Text extraction
-skips markup with one pattern; page scans build a small element tree that handles void elements, implied end tags and stray end tags, and
-can be written as markup again.
+runs per value: Arrow-batched UDFs call the helpers below.  Texts are read from
+the page's tokens where no element can move them, and from its element tree
+otherwise.
 """
 
 from __future__ import annotations
 
 import re
-from html import unescape
-from html.parser import HTMLParser
+
+from jobsift.functions.html_tree import Element, parse_tree, tokens
 
 # ECMAScript white space (see jobsift.functions.text), for Python's re.
 _WS_RUN = re.compile("[\t\n\u000b\u000c\r \u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000\ufeff]+")
 
-# Elements that never have content.
-VOID_ELEMENTS = frozenset(
-    "area base br col embed hr img input keygen link meta param source track wbr".split())
-
-# Start tags that end an open paragraph.
-CLOSES_PARAGRAPH = frozenset((
-    "address article aside blockquote center details dialog dir div dl fieldset figcaption "
-    "figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre section "
-    "summary table ul").split())
-
-# Elements whose start tag ends an open element of the same group.
-SELF_CLOSING_GROUPS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"},
-                       "option": {"option"}, "tr": {"tr", "td", "th"},
-                       "td": {"td", "th"}, "th": {"td", "th"}}
-
-
-# Elements whose text is written without escapes.
-RAW_TEXT_ELEMENTS = frozenset("style script xmp iframe noembed noframes plaintext".split())
-
-# Tag of the tree's comment nodes.
-COMMENT = "#comment"
-
-_ESCAPES = {"&": "&amp;", "\u00a0": "&nbsp;", "<": "&lt;", ">": "&gt;", '"': "&quot;"}
-
-
-def _escape(text: str, marks: str) -> str:
-    """Escape ampersands, no-break spaces and ``marks``."""
-    for mark in "&\u00a0" + marks:
-        text = text.replace(mark, _ESCAPES[mark])
-    return text
-
-
 def collapse(text: str) -> str:
     """Replace white space runs with one space and trim."""
     return _WS_RUN.sub(" ", text).strip(" ")
 
 
-# Everything in a document that is not text, by the tokenizing rules of the HTML
-# standard: comments, elements whose content is text only, other tags, and
-# declarations.  What the input cuts off ends with it.
-_TAG_REST = r"""(?:=\s*"[^"]*(?:"|\Z)|=\s*'[^']*(?:'|\Z)|[^>])*+(?:>|\Z)"""
-_MARKUP = re.compile(
-    r"<!--(?:-?>|.*?(?:--!?>|\Z))"
-    r"|<(?P<only>script|style|xmp|iframe|noembed|noframes|textarea|title)(?=[\s/>])" + _TAG_REST
-    + r"(?P<content>.*?)(?=</(?P=only)[\s/>]|\Z)"
-    r"|</?[a-z]" + _TAG_REST + r"|<(?:[!?]|/(?!\Z))[^>]*(?:>|\Z)", re.IGNORECASE | re.DOTALL | re.ASCII)
-
-
-def _texts(markup: str):
-    """(text, element) of a document's texts in order; the element is named
-    where its content is text only."""
-    at = 0
-    for found in _MARKUP.finditer(markup):
-        yield unescape(markup[at:found.start()]), None
-        if found["only"]:
-            only = found["only"].lower()
-            yield unescape(found["content"]) if only in ("textarea", "title") else found["content"], only
-        at = found.end()
-    yield unescape(markup[at:]), None
+# Elements that can change the order of texts, or drop what stands inside.
+_MOVES_TEXT = re.compile("<(?:table|select)", re.IGNORECASE)
 
 
 def document_text(markup: str | None) -> str | None:
@@ -82,160 +30,24 @@ def document_text(markup: str | None) -> str | None:
     Blocks are not separated (``<p>a</p><p>b</p>`` gives ``ab``); script and
     style text is kept; character references are decoded.
     """
-    return collapse("".join(text for text, _ in _texts(markup))) if markup else None
+    if not markup:
+        return None
+    if _MOVES_TEXT.search(markup):
+        return collapse(parse_tree(markup).text())
+    return collapse("".join(t.value for t in tokens(markup) if t.kind == "text"))
 
 
 def readable_text(markup: str | None) -> str | None:
     """The text a reader sees, with a space between text nodes: no script or
     style, and list items do not run together."""
-    return collapse(" ".join(text for text, only in _texts(markup) if only not in ("script", "style"))) if markup else None
-
-
-class Element:
-    __slots__ = ("tag", "attrs", "children", "parent", "start", "inner_start", "inner_end", "end")
-
-    def __init__(self, tag: str, attrs: dict[str, str], parent: Element | None, start: int,
-                 inner_start: int) -> None:
-        self.tag = tag
-        self.attrs = attrs
-        self.children: list[Element | str] = []
-        self.parent = parent
-        self.start = start
-        self.inner_start = inner_start
-        self.inner_end = inner_start
-        self.end = inner_start
-
-    def classes(self) -> list[str]:
-        return (self.attrs.get("class") or "").split()
-
-    def is_a(self, tag: str | None = None, cls: str | None = None) -> bool:
-        return (tag is None or self.tag == tag) and (cls is None or cls in self.classes())
-
-    def elements(self):
-        """Descendant elements in document order."""
-        stack = self.children[::-1]
-        while stack:
-            if isinstance(node := stack.pop(), Element):
-                yield node
-                stack.extend(reversed(node.children))
-
-    def first(self, tag: str | None = None, cls: str | None = None, where=None) -> Element | None:
-        for el in self.elements():
-            if el.is_a(tag, cls) and (where is None or where(el)):
-                return el
-        return None
-
-    def text(self) -> str:
-        out: list[str] = []
-        stack: list[Element | str] = [self]
-        while stack:
-            node = stack.pop()
-            if isinstance(node, str):
-                out.append(node)
-            else:
-                stack.extend(reversed(node.children))
-        return "".join(out)
-
-    def outer_html(self) -> str:
-        """The element as markup: open elements closed, text escaped."""
-        out: list[str] = []
-        stack: list[tuple[Element | str, bool]] = [(self, False)]
-        while stack:
-            node, raw = stack.pop()
-            if isinstance(node, str):
-                out.append(node if raw else _escape(node, "<>"))
-            elif node.tag == COMMENT:
-                out.append(f"<!--{node.attrs['text']}-->")
-            else:
-                attrs = "".join(f' {k}="{_escape(v, chr(34))}"' for k, v in node.attrs.items())
-                out.append(f"<{node.tag}{attrs}>")
-                if node.tag not in VOID_ELEMENTS:
-                    stack.append((f"</{node.tag}>", True))
-                    stack.extend((c, node.tag in RAW_TEXT_ELEMENTS) for c in reversed(node.children))
-        return "".join(out)
-
-    def later_siblings(self):
-        if self.parent is None:
-            return []
-        siblings = [c for c in self.parent.children if isinstance(c, Element)]
-        return siblings[siblings.index(self) + 1:]
-
-
-class _TreeBuilder(HTMLParser):
-    def __init__(self, source: str) -> None:
-        super().__init__(convert_charrefs=True)
-        self.source = source
-        self._line_starts = [0] + [m.end() for m in re.finditer("\n", source)]
-        self.root = Element("#document", {}, None, 0, 0)
-        self.stack = [self.root]
-
-    def _offset(self) -> int:
-        line, col = self.getpos()
-        return self._line_starts[line - 1] + col
-
-    def _close_to(self, index: int, at: int) -> None:
-        while len(self.stack) > index:
-            el = self.stack.pop()
-            el.inner_end = el.end = at
-
-    def _open_index(self, tags) -> int | None:
-        for i in range(len(self.stack) - 1, 0, -1):
-            if self.stack[i].tag in tags:
-                return i
+    if not markup:
         return None
-
-    def handle_starttag(self, tag: str, attrs) -> None:
-        at = self._offset()
-        raw = self.get_starttag_text() or ""
-        if tag in CLOSES_PARAGRAPH:
-            i = self._open_index({"p"})
-            if i is not None:
-                self._close_to(i, at)
-        group = SELF_CLOSING_GROUPS.get(tag)
-        if group and self.stack[-1].tag in group:
-            self._close_to(len(self.stack) - 1, at)
-        parent = self.stack[-1]
-        el = Element(tag, {k: (v if v is not None else "") for k, v in attrs}, parent, at, at + len(raw))
-        parent.children.append(el)
-        if tag in VOID_ELEMENTS:
-            el.end = el.inner_end = at + len(raw)
-        else:
-            self.stack.append(el)
-
-    def handle_startendtag(self, tag: str, attrs) -> None:
-        # HTML ignores the self-closing slash: <div/> opens a div.
-        self.handle_starttag(tag, attrs)
-
-    def handle_endtag(self, tag: str) -> None:
-        at = self._offset()
-        i = self._open_index({tag})
-        if i is None:
-            return
-        self._close_to(i + 1, at)
-        el = self.stack.pop()
-        el.inner_end = at
-        close = self.source.find(">", at)
-        el.end = len(self.source) if close < 0 else close + 1
-
-    def handle_data(self, data: str) -> None:
-        self.stack[-1].children.append(data)
-
-    def handle_comment(self, data: str) -> None:
-        at = self._offset()
-        self.stack[-1].children.append(Element(COMMENT, {"text": data}, self.stack[-1], at, at))
-
-
-def parse_tree(markup: str) -> Element:
-    """Build an element tree; unclosed elements end where the input ends."""
-    builder = _TreeBuilder(markup)
-    builder.feed(markup)
-    builder.close()
-    builder._close_to(1, len(markup))
-    return builder.root
-
-
-def source_of(markup: str, el: Element, inner: bool = False) -> str:
-    return markup[el.inner_start:el.inner_end] if inner else markup[el.start:el.end]
+    texts, opened = [], ""
+    for kind, value, _ in tokens(markup):
+        if kind == "text" and opened not in ("script", "style"):
+            texts.append(value)
+        opened = value if kind == "start" else ""
+    return collapse(" ".join(texts))
 
 
 def blank_to_none(text: str | None) -> str | None:
@@ -261,7 +73,8 @@ def _first_text(el: Element | None, collapse_it: bool = False) -> str:
 def linkedin_cards(markup: str | None) -> list[dict]:
     """Job cards of a LinkedIn search page, in document order.
 
-    Cards without a link, an id or a title are dropped.
+    Cards without a link, an id or a title are dropped.  A link that ends in a
+    slash has no id, unless digits stand before it.
     """
     if not markup:
         return []
@@ -276,8 +89,7 @@ def linkedin_cards(markup: str | None) -> list[dict]:
         if not link:
             continue
         m = _CARD_ID.search(link)
-        segments = [s for s in link.split("/") if s]
-        card_id = m.group(1) if m else (segments[-1] if segments else "")
+        card_id = m.group(1) if m else link.rpartition("/")[2]
         title = _first_text(card.first("span", "sr-only")) or _first_text(
             card.first("h3", "base-search-card__title"))
         if not card_id or not title:
@@ -333,7 +145,7 @@ def linkedin_detail(markup: str | None) -> dict:
     return {"description_html": body.outer_html() if body is not None else None,
             **{k: _criterion(headings, label) for k, label in CRITERIA.items()},
             "logo": logo,
-            "apply_code": source_of(markup, code, inner=True) if code is not None else None}
+            "apply_code": code.inner_html() if code is not None else None}
 
 
 def description_parts(markup: str | None) -> dict:
