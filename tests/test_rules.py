@@ -19,14 +19,14 @@ def _pay(row):
 
 
 def test_description_pay(spark):
-    texts = [("$120,000 - $150,000 per year",), ("$45 to $55 per hour",), ("Founded in 2015",),
+    texts = [("A glazier gets $71,500 - $88,250 a year here",), ("Deckhands: $31 to $38 an hour",), ("Founded in 2015",),
              ("10-15 people, pay $90,000 - $95,000",), ("40 hours a week",), ("$1,200,000",),
              (None,), ("no numbers here",)]
     df = spark.createDataFrame(texts, "t string")
     plain = [_pay(r["p"]) for r in with_description_pay(df, "t", "p", False).collect()]
     annual = [_pay(r["p"]) for r in with_description_pay(df, "t", "p", True).collect()]
-    assert plain[0] == ("yearly", 120000.0, 150000.0, "USD")
-    assert plain[1] is None and annual[1] == ("yearly", 93600.0, 114400.0, "USD")
+    assert plain[0] == ("yearly", 71500.0, 88250.0, "USD")
+    assert plain[1] is None and annual[1] == ("yearly", 64480.0, 79040.0, "USD")
     assert plain[2] == ("yearly", 2015.0, 2015.0, "USD")
     assert plain[3] is None
     assert annual[4] == ("yearly", 83200.0, 83200.0, "USD")
