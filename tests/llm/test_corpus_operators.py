@@ -146,6 +146,15 @@ def test_line_dedup_finds_every_alike_line(spark):
     assert [got[i] for i in range(len(lines), len(got))] == [""] * len(copies)
 
 
+def test_lines_meet_on_the_same_pairs_whatever_else_is_there(spark):
+    line = "some words of this line stand in many other documents too"
+    def keys(texts):
+        table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        return {tuple(r) for r in line_dedup.line_keys(table).collect()}
+    others = [f"{n} other documents too and many other documents {n}" for n in range(200)]
+    assert keys([line]) == keys([line, *others]) - keys(others)
+
+
 def test_mix_meets_its_targets(spark, empty):
     # One source is far larger than the others, and one has no name.
     rows = [(i, "w " * (1 + i % 40), "big" if i % 3 else f"s{i % 4}" if i % 4 else None) for i in range(3000)]
