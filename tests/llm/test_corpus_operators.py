@@ -146,6 +146,21 @@ def test_line_dedup_finds_every_alike_line(spark):
     assert [got[i] for i in range(len(lines), len(got))] == [""] * len(copies)
 
 
+def test_long_lines_that_only_share_a_phrase_are_not_compared(spark, monkeypatch):
+    # Invented lines: all hold one pair of long words, and two are near copies.
+    rng = np.random.default_rng(5)
+    lines = [[f"w{n}" for n in rng.integers(0, 9000, 60)] for _ in range(60)]
+    lines[41] = [*lines[40][:-3], "other", "last", "words"]
+    for words in lines:
+        words[5:7] = ["internationalisation" * 2, "misunderstandings" * 2]
+    compared, alike_pairs = [], line_dedup._alike_pairs
+    monkeypatch.setattr(line_dedup, "_alike_pairs", lambda pairs, texts: compared.append(pairs.count()) or alike_pairs(pairs, texts))
+    table = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(lines)], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(table).collect()}
+    assert [i for i, text in got.items() if not text] == [41]
+    assert sum(compared) < 3 * len(lines)
+
+
 def test_lines_meet_on_the_same_pairs_whatever_else_is_there(spark):
     line = "some words of this line stand in many other documents too"
     def keys(texts):
