@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from jobsift.llm import simhash_groups
 from jobsift.llm.conversation_trie import conversation_trie, turn_sequences
 from jobsift.llm.exact_dedup import deduplicate
 from jobsift.llm.fuse_filter import build_filter, may_contain
@@ -163,3 +164,13 @@ def test_alike_lines_are_those_of_a_comparison_of_all_pairs(spark):
     docs = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(lines)], "doc_id long, text string")
     got = {r.doc_id for r in drop_repeated_lines(docs).collect() if r.text}
     assert got == set(first.values())
+
+
+def test_few_fingerprints_without_a_neighbour_are_searched(spark):
+    # Both halves of each pair differ in two bits, one more than in any near copy's better half.
+    numbers = np.random.default_rng(5).integers(0, 1 << 62, 50)
+    far = [int(n) ^ m for n in numbers for m in (0, 0b11 << 40 | 0b11)]
+    near = [int(n) ^ m for n in numbers[:5] for m in (1 << 50, 1 << 50 | 0b111 << 8)]
+    prints = spark.createDataFrame([(n,) for n in far + near], "fingerprint long")
+    got = {r.fingerprint for r in simhash_groups._with_neighbours(prints, 3).collect()}
+    assert got >= {*near, *far[:10:2]} and not got & set(far[10:])
