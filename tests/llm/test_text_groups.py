@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from jobsift.llm import simhash_groups
+from jobsift.llm import line_dedup, simhash_groups
 from jobsift.llm.conversation_trie import conversation_trie, turn_sequences
 from jobsift.llm.exact_dedup import deduplicate
 from jobsift.llm.fuse_filter import build_filter, may_contain
@@ -166,6 +166,24 @@ def test_alike_lines_are_those_of_a_comparison_of_all_pairs(spark):
     assert got == set(first.values())
 
 
+def test_a_pair_that_a_line_repeats_gives_one_key():
+    sizes = np.array([9, 5])
+    pairs = np.array([7, 8, 7, 8, 7, 8, 7, 8, 1, 2, 3, 4], np.uint64) << np.uint64(40)
+    keys, takes = line_dedup.first_pairs(sizes, pairs, pairs)
+    assert len(set(keys.tolist())) == len(keys) == takes.sum() and takes.tolist() == [1, 3]
+
+
+def test_long_lines_that_share_one_pair_are_not_compared(spark, monkeypatch):
+    # Invented lines of 400 words each, alike only in one pair of long words.
+    pair = "extraordinarily incomprehensible"
+    docs = spark.createDataFrame([(n, " ".join(pair if i == 10 * n else f"{n}x{i}" for i in range(400))) for n in range(40)],
+                                 "doc_id long, text string")
+    compared, alike = [], line_dedup._alike_pairs
+    monkeypatch.setattr(line_dedup, "_alike_pairs", lambda pairs, texts: compared.append(pairs.count()) or alike(pairs, texts))
+    assert {r.text for r in drop_repeated_lines(docs).collect()} == {r.text for r in docs.collect()}
+    assert sum(compared) < 200
+
+
 def test_few_fingerprints_without_a_neighbour_are_searched(spark):
     # Both halves of each pair differ in two bits, one more than in any near copy's better half.
     numbers = np.random.default_rng(5).integers(0, 1 << 62, 50)
