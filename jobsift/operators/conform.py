@@ -7,7 +7,8 @@ Each site has two views of its scanned rows:
 * ``conform_*``: every posting field, derived only for the rows asked for.
 
 Per-run options (clock, description format, Indeed domain, detail fetching)
-come from ``run_options`` and are joined on run_id.
+come from ``run_options`` and are joined on run_id.  ``carry`` names columns
+that the derived rows keep.
 """
 
 from __future__ import annotations
@@ -64,7 +65,7 @@ def indeed_keys(jobs: DataFrame) -> DataFrame:
     return jobs.select(*ROW_KEY, F.col("job.key").alias("id_key"), F.col("job.title").alias("title"))
 
 
-def indeed_fields(jobs: DataFrame) -> DataFrame:
+def indeed_fields(jobs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Derived Indeed fields for scanned jobs joined to run options."""
     j = F.col("job")
     key = j["key"]
@@ -83,7 +84,7 @@ def indeed_fields(jobs: DataFrame) -> DataFrame:
         details["briefDescription"].alias("companyBriefDescription"),
         details["ceoName"].alias("companyCeoName"), details["ceoPhotoUrl"].alias("companyCeoPhotoUrl")))
     return jobs.withColumn("_text", description_text(desc)).select(
-        *ROW_ID,
+        *ROW_ID, *carry,
         F.concat(F.col("indeed_base"), F.lit("/viewjob?jk="), key).alias("job_key"),
         *_posting({
             "id": F.concat(F.lit("in-"), key), "site": F.lit("indeed"), "title": j["title"],
@@ -114,13 +115,13 @@ def linkedin_keys(cards: DataFrame) -> DataFrame:
     return cards.select(*ROW_KEY, F.col("card_id").alias("id_key"), "title")
 
 
-def linkedin_fields(cards: DataFrame) -> DataFrame:
+def linkedin_fields(cards: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Derived LinkedIn fields for cards joined to details and run options."""
     card_id = F.col("card_id")
     markup = F.col("description_html")
     company_url = E.strip_query(E.resolve_url(F.col("company_link"), LINKEDIN_BASE))
     return cards.withColumn("_text", description_text(markup)).select(
-        *ROW_ID, card_id.alias("job_key"),
+        *ROW_ID, *carry, card_id.alias("job_key"),
         *_posting({
             "id": F.concat(F.lit("li-"), card_id), "site": F.lit("linkedin"), "title": F.col("title"),
             "company": F.col("company"), "company_url": company_url,
@@ -145,7 +146,7 @@ def glassdoor_keys(listings: DataFrame) -> DataFrame:
     return listings.select(*ROW_KEY, F.col("listing_id").alias("id_key"), "title")
 
 
-def glassdoor_fields(listings: DataFrame) -> DataFrame:
+def glassdoor_fields(listings: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Derived Glassdoor fields for listings joined to details and run options."""
     h = F.col("listing.jobview.header")
     listing_id = F.col("listing_id")
@@ -157,7 +158,7 @@ def glassdoor_fields(listings: DataFrame) -> DataFrame:
         h["jobResultTrackingKey"].alias("jobResultTrackingKey"), h["jobLink"].alias("glassdoorJobLink"),
         F.col("listing.jobview.overview.shortName").alias("employerShortName")))
     return listings.withColumn("_text", description_text(desc)).select(
-        *ROW_ID, listing_id.alias("job_key"),
+        *ROW_ID, *carry, listing_id.alias("job_key"),
         *_posting({
             "id": F.concat(F.lit("gd-"), listing_id), "site": F.lit("glassdoor"), "title": F.col("title"),
             "company": F.coalesce(h["employerNameFromSearch"], h["employer"]["name"]),
@@ -201,7 +202,7 @@ def naukri_job_url(job: Column) -> Column:
                       F.lit(NAUKRI_BASE + "/jobs"))
 
 
-def naukri_fields(jobs: DataFrame) -> DataFrame:
+def naukri_fields(jobs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Derived Naukri fields for readable job elements joined to run options."""
     j = F.col("job")
     job_id = trimmed_or_null(j["jobId"])
@@ -217,7 +218,7 @@ def naukri_fields(jobs: DataFrame) -> DataFrame:
         F.from_json(j["ambitionBoxData"], "map<string,string>").alias("ambitionBoxData"),
         j["companyName"].alias("rawCompanyName")))
     return (jobs.where("readable").withColumn("_parts", scans.html_description_parts(desc)).select(
-        *ROW_ID, F.coalesce(job_id, job_url).alias("job_key"),
+        *ROW_ID, *carry, F.coalesce(job_id, job_url).alias("job_key"),
         *_posting({
             "id": F.when(job_id.isNotNull(), F.concat(F.lit("nk-"), job_id)), "site": F.lit("naukri"),
             "title": naukri_title(j["title"]),

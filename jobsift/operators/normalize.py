@@ -49,9 +49,11 @@ def normalize_postings(postings: DataFrame, country: Column | str = "USA",
         "_n_country": country,
         "_n_annual": annual,
     })
-    staged = with_description_pay(staged, "_n_description", "_n_text_pay", F.col("_n_annual"))
     comp = F.col("compensation")
-    staged = staged.withColumn("_n_pay", F.when(comp.isNull() & (F.col("_n_country") == "USA"), F.col("_n_text_pay"))
+    from_text = comp.isNull() & (F.col("_n_country") == "USA")
+    staged = with_description_pay(staged.withColumn("_n_pay_text", F.when(from_text, F.col("_n_description"))),
+                                  "_n_pay_text", "_n_text_pay", F.col("_n_annual"))
+    staged = staged.withColumn("_n_pay", F.when(from_text, F.col("_n_text_pay"))
                                .when(F.col("_n_annual"), annualize_pay(comp)).otherwise(comp))
     pay = F.col("_n_pay")
     return (staged.withColumns({
@@ -65,4 +67,4 @@ def normalize_postings(postings: DataFrame, country: Column | str = "USA",
                     F.col("description_format")),
                 "metadata": F.coalesce(F.col("metadata"), F.lit("{}")),
             })
-            .drop("_raw_description", "_n_description", "_n_country", "_n_annual", "_n_text_pay", "_n_pay"))
+            .drop("_raw_description", "_n_description", "_n_country", "_n_annual", "_n_pay_text", "_n_text_pay", "_n_pay"))

@@ -17,6 +17,8 @@ SCHEME = r"^([A-Za-z][A-Za-z0-9+.\-]*):"
 # Characters a host may not contain.
 FORBIDDEN_HOST = r"[\s#%/:<>?@\[\\\]^|]"
 IPV6_HOST = r"^\[[0-9A-Fa-f:.]*:[0-9A-Fa-f:.]*\]$"
+# The start of a URL that needs no further check: a plain host, then a path or nothing.
+PLAIN_URL = r"^https?://[A-Za-z0-9.\-]+(?:/|$)"
 EMAIL_PATTERN = r"^[^\s@]+@[^\s@]+\.[A-Za-z]{2,}$"
 
 
@@ -25,7 +27,8 @@ def is_absolute_url(c: Column) -> Column:
 
     A scheme is required; web schemes also need a non-empty host free of
     forbidden characters and an optional numeric port.  Other schemes
-    (``mailto:``, ``htp:``) accept any remainder, as browsers do.
+    (``mailto:``, ``htp:``) accept any remainder, as browsers do.  Most URLs
+    have a plain host, which one look tells.
     """
     u = F.regexp_replace(c, r"^[\x00-\x20]+|[\x00-\x20]+$", "")
     scheme = F.lower(F.regexp_extract(u, SCHEME, 1))
@@ -36,7 +39,7 @@ def is_absolute_url(c: Column) -> Column:
     port_ok = (host == host_port) | (F.length(port) <= 5) & (F.coalesce(port.try_cast("int"), F.lit(0)) <= 65535)
     host_ok = (host != "") & ~host.rlike(FORBIDDEN_HOST) | host.rlike(IPV6_HOST)
     web_ok = host_ok & port_ok
-    return u.rlike(SCHEME) & (~scheme.isin(*WEB_SCHEMES) | web_ok)
+    return c.rlike(PLAIN_URL) | u.rlike(SCHEME) & (~scheme.isin(*WEB_SCHEMES) | web_ok)
 
 
 def _bad_url(c: Column, required: bool = False) -> Column:

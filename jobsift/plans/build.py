@@ -69,7 +69,7 @@ def site_outcomes(searches: DataFrame, captures: DataFrame, stops: DataFrame) ->
 
 def selected_rows(scanned: scans.ScannedCaptures, searches: DataFrame, kept: DataFrame,
                   outcomes: DataFrame) -> DataFrame:
-    """(capture_id, pos) of the rows each run returns, with their rank."""
+    """(run_id, capture_id, pos) of the rows each run returns, with their rank."""
     keys = (C.indeed_keys(scanned.indeed_jobs)
             .unionByName(C.linkedin_keys(scanned.linkedin_cards))
             .unionByName(C.glassdoor_keys(scanned.glassdoor_listings))
@@ -80,7 +80,7 @@ def selected_rows(scanned: scans.ScannedCaptures, searches: DataFrame, kept: Dat
     serving = outcomes.where("serves").select("run_id", "site")
     usable = usable.join(serving, ["run_id", "site"], "left_semi")
     first = dedupe_first_seen(usable.withColumnRenamed("id_key", "job_key"))
-    return slice_per_site(first, searches, carry=("capture_id",)).select("capture_id", "pos", "rank")
+    return slice_per_site(first, searches, carry=("capture_id",)).select("run_id", "capture_id", "pos", "rank")
 
 
 def build_postings(captures: DataFrame, searches: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -92,26 +92,24 @@ def build_postings(captures: DataFrame, searches: DataFrame) -> tuple[DataFrame,
     scanned = scans.scan_captures(captures, materialize)
     kept, stops = kept_pages(scanned)
     outcomes = materialize(site_outcomes(searches, captures, stops))
-    chosen = materialize(selected_rows(scanned, searches, kept, outcomes))
-    options = C.run_options(searches)
+    # Whole jobs are joined once, to all that is known of their place: a join of
+    # derived postings would move every description again.
+    options = C.run_options(searches).drop("fetch_description")
+    fetched = captures.select("capture_id", F.col("fetched_at").alias("captured_at")).dropDuplicates(["capture_id"])
+    chosen = materialize(selected_rows(scanned, searches, kept, outcomes)
+                         .join(options, "run_id", "left").drop("run_id").join(fetched, "capture_id", "left"))
     indeed = scanned.indeed_jobs.join(chosen, ["capture_id", "pos"])
     cards = scanned.linkedin_cards.join(chosen, ["capture_id", "pos"])
     listings = scanned.glassdoor_listings.join(chosen, ["capture_id", "pos"])
     naukri = scanned.naukri_jobs.join(chosen, ["capture_id", "pos"])
     cards = join_linkedin_details(cards, scans.scan_linkedin_details(captures), captures, searches)
     listings = join_glassdoor_details(listings, scans.scan_glassdoor_details(captures))
-    parts = [C.indeed_fields(indeed.join(options, "run_id", "left")),
-             C.linkedin_fields(cards.join(options, "run_id", "left")),
-             C.glassdoor_fields(listings.join(options, "run_id", "left")),
-             C.naukri_fields(naukri.join(options, "run_id", "left"))]
-    postings = parts[0]
-    for p in parts[1:]:
-        postings = postings.unionByName(p)
-    postings = postings.join(chosen.select("capture_id", "pos", "rank"), ["capture_id", "pos"]).join(
-        options.select("run_id", "country_key", "fmt", "annual"), "run_id", "left")
+    carry = ("rank", "captured_at", "country_key", "fmt", "annual")
+    postings = C.indeed_fields(indeed, carry)
+    for part in (C.linkedin_fields(cards, carry), C.glassdoor_fields(listings, carry), C.naukri_fields(naukri, carry)):
+        postings = postings.unionByName(part)
     normalized = normalize_postings(postings, F.col("country_key"), F.col("fmt"), F.col("annual"))
-    fetched = captures.select("capture_id", F.col("fetched_at").alias("captured_at")).dropDuplicates(["capture_id"])
-    checked = validate_postings(normalized.join(fetched, "capture_id", "left").select(
+    checked = validate_postings(normalized.select(
         *POSTING_FIELDS, "run_id", "job_key", "page_no", "pos", "captured_at", "rank", "capture_id"))
     # Materialized before anyone filters on ``valid``: pushing that filter
     # through the per-site projections would copy every check into each

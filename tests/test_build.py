@@ -5,7 +5,12 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from jobsift.plans import build
 from jobsift.plans.capture_jobs import build_postings_job
+from jobsift.schemas import CAPTURES
+from jobsift.session import materialize
+from jobsift.sources.captures import scan_naukri_pages
+from jobsift.sources.tables import read_captures, read_searches
 
 
 @pytest.fixture(scope="module")
@@ -38,3 +43,22 @@ def test_first_naukri_page_of_plain_runs(spark, data_root, postings):
             assert f"nk-{str(first['jobId']).strip()}" in ids
             checked += 1
     assert checked
+
+
+def test_whole_jobs_are_joined_before_their_fields_are_derived(spark, data_root, monkeypatch):
+    """Rows with descriptions of all sites are not moved again once they are postings."""
+    kept = []
+    monkeypatch.setattr(build, "materialize", lambda df: kept.append(df) or materialize(df))
+    build.build_postings(read_captures(spark, f"{data_root}/sf0.001"), read_searches(spark, f"{data_root}/sf0.001"))
+    plan = kept[-1]._jdf.queryExecution().optimizedPlan().toString()
+    assert "Union" in plan
+    assert "Join" not in plan.split("Union")[0]
+
+
+def test_elements_of_a_naukri_page_are_read_one_by_one(spark):
+    """The page is made up for the test."""
+    body = json.dumps({"jobDetails": [{"jobId": "7", "title": "Cook"}, None, "text", 3, {"title": "Baker"}]})
+    page = {"capture_id": 1, "run_id": "r", "site": "naukri", "kind": "search", "page_no": 1, "status": 200, "body": body}
+    jobs = scan_naukri_pages(spark.createDataFrame([page], CAPTURES)).orderBy("pos").collect()
+    assert [(j.pos, j.readable, j.job_id, j.title) for j in jobs] == [
+        (0, True, "7", "Cook"), (1, False, None, None), (2, False, None, None), (3, False, None, None), (4, True, None, "Baker")]
