@@ -8,6 +8,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from jobsift.llm import line_dedup, simhash_groups
@@ -192,3 +193,11 @@ def test_few_fingerprints_without_a_neighbour_are_searched(spark):
     prints = spark.createDataFrame([(n,) for n in far + near], "fingerprint long")
     got = {r.fingerprint for r in simhash_groups._with_neighbours(prints, 3).collect()}
     assert got >= {*near, *far[:10:2]} and not got & set(far[10:])
+
+
+def test_lines_are_passed_on_before_a_task_holds_many_words():
+    texts = [b"\n".join(b"line %d of text %d here" % (i, n) for i in range(1000)) for n in range(50)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(50)), pa.array(texts)], ["doc_id", "text"])
+    parts = list(line_dedup._different_lines(iter([batch])))
+    assert sum(map(len, parts)) == 50_000
+    assert max(sum(map(len, part)) for part in parts) <= 100_010
