Duplicate clusters: spread labels only where links meet

Symptom: consolidate_jobs shuffled 198 MB to merge 181,758 stored captures; about 65 MB of that only moved links and labels of duplicate clusters.
Evidence: every round moved all links by posting and by link, with whole URLs as link names, and one more round ran only to see that nothing changed.
Fix: links are named by their least posting, a link whose postings hold no other link is a finished cluster, and only links that meet in a posting go through rounds of labels.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 626 -> 501 s, shuffle 2.12 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 210 -> 176 MB; at 6 GB of input CPU 1847 -> 1295 s, shuffle 12.15 -> 7.58 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.14 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 520 -> 520 MB; with hot keys, at 1 GB of input CPU 644 -> 469 s, shuffle 2.12 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 210 -> 176 MB.

@@ -6,10 +6,10 @@ connected components of these links.
 
 The graph is kept bipartite, posting to link value, and never expanded into
 posting pairs: a link value shared by a third of all postings stays one
-group of an aggregate instead of a quadratic pair list.  Components are
-found by min-label propagation over that bipartite graph with pointer
-jumping, each round a few hash aggregates and joins on a checkpointed label
-table, until no label changes.
+group of an aggregate instead of a quadratic pair list.  A link value whose
+postings hold no other is a whole component at once.  Only values that meet in
+a posting go on to min-label propagation with pointer jumping, each round a few
+aggregates and joins on a checkpointed label table, until no label changes.
 """
 
 from __future__ import annotations
@@ -41,20 +41,38 @@ def posting_links(postings: DataFrame) -> DataFrame:
         F.when(text.isNotNull(), F.concat(F.lit("text\u0000"), text)))
     rows = postings.select(node.alias("node"), "external_apply_url", "job_url_direct", "company",
                            "title", F.col("location.city").alias("_city"))
-    return (rows.select("node", F.explode(links).alias("link"))
-            .where(F.col("link").isNotNull()).distinct())
+    return rows.select("node", F.explode(links).alias("link")).where(F.col("link").isNotNull())
 
 
 def shared_links(memberships: DataFrame) -> DataFrame:
     """Memberships of links held by two or more nodes; a link held by one
-    node cannot join anything."""
-    counts = memberships.groupBy("link").agg(F.count(F.lit(1)).alias("_n"))
-    return memberships.join(counts.where("_n > 1").select("link"), "link")
+    node cannot join anything.  Each link is named by its least node, which is
+    shorter than a URL and joins the same nodes."""
+    least = memberships.groupBy("link").agg(F.min("node").alias("_least"), F.count(F.lit(1)).alias("_n"))
+    return (memberships.join(least.where("_n > 1").select("link", "_least"), "link")
+            .select("node", F.col("_least").alias("link")))
 
 
 def connected_components(memberships: DataFrame) -> DataFrame:
-    """Label each node of a (node, link) graph with the least node of its
-    component, in byte order: (node, component).
+    """Label each node of a (node, link) graph that shares a link with the least
+    node of its component, in byte order: (node, component).
+
+    A node with one link belongs to that link's component.  So links make up a
+    smaller graph, joined by the nodes that hold several, and only that graph
+    needs labels spread over it."""
+    edges = materialize(shared_links(materialize(memberships.select("node", "link"))))
+    nodes = materialize(edges.groupBy("node").agg(F.min("link").alias("component"), F.max("link").alias("_last")))
+    several = nodes.where(F.col("component") != F.col("_last")).select("node")
+    if several.isEmpty():
+        return nodes.drop("_last")
+    merged = spread_labels(edges.join(several, "node").select(F.col("link").alias("node"), F.col("node").alias("link")))
+    return (nodes.join(merged.select(F.col("node").alias("component"), "label"), "component", "left")
+            .select("node", F.coalesce("label", "component").alias("component")))
+
+
+def spread_labels(memberships: DataFrame) -> DataFrame:
+    """Label each node of a (node, link) graph with the least node that links
+    lead to: (node, label).
 
     Each round: a link's label is the least label of its nodes (a hash
     aggregate, so a hot link only feeds partial aggregates); a node's label
@@ -78,7 +96,7 @@ def connected_components(memberships: DataFrame) -> DataFrame:
                    .where(F.col("label") != F.col("_old")).limit(1).count())
         labels = new_labels
         if changed == 0:
-            return labels.withColumnRenamed("label", "component")
+            return labels
 
 
 def duplicate_clusters(postings: DataFrame) -> DataFrame:
@@ -89,7 +107,7 @@ def duplicate_clusters(postings: DataFrame) -> DataFrame:
     job_url_direct, company, title and location.  cluster_id is the least
     ``site:posting_key`` of the cluster in byte order.
     """
-    components = connected_components(shared_links(posting_links(postings)))
+    components = connected_components(posting_links(postings))
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     # Site names hold no ':', so the node splits back at its first ':'.
     site = F.substring_index("node", ":", 1)

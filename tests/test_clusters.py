@@ -4,7 +4,8 @@ import random
 
 from pyspark.sql import types as T
 
-from jobsift.operators.clusters import duplicate_clusters
+from jobsift.operators import clusters
+from jobsift.operators.clusters import connected_components, duplicate_clusters
 
 SCHEMA = T.StructType([
     T.StructField("site", T.StringType()),
@@ -98,3 +99,18 @@ def test_clusters_do_not_depend_on_partitioning(spark, data_root):
     many = duplicate_clusters(current_postings(posts.repartition(13, "title")))
     assert sorted(map(tuple, one.collect())) == sorted(map(tuple, many.collect()))
     assert one.count() > 0
+
+
+def test_links_that_share_no_node_need_no_labels_spread(spark, monkeypatch):
+    monkeypatch.setattr(clusters, "spread_labels", None)
+    # One link is held once, one has a node that comes twice, one is null.
+    rows = [(5, "a"), (3, "a"), (3, "a"), (7, "b"), (9, "b"), (8, "b"), (4, "lone"), (6, None), (2, None)]
+    got = connected_components(spark.createDataFrame(rows, "node long, link string"))
+    assert sorted(map(tuple, got.collect())) == [(3, 3), (5, 3), (7, 7), (8, 7), (9, 7)]
+
+
+def test_links_that_meet_in_nodes_are_one_component(spark):
+    # "c" joins "a" and "b"; "d" stands alone beside them.
+    rows = [(5, "a"), (3, "a"), (7, "b"), (9, "b"), (5, "c"), (9, "c"), (8, "d"), (4, "d")]
+    got = connected_components(spark.createDataFrame(rows, "node long, link string"))
+    assert sorted(map(tuple, got.collect())) == [(3, 3), (4, 4), (5, 3), (7, 3), (8, 4), (9, 3)]
