Nearest vectors: handle vectors together, in single precision and Arrow

Symptom: op5_nearest_vectors took 1048 task seconds a GB, 759 of them in Python, for 51,282 vectors.
Evidence: the two slowest stages took 10 and 7 s: one walked the centroid graph vector by vector, the other measured every row of a block exactly for every query.
Fix: vectors walk the graph in groups; a matrix product rules out rows of a block that cannot be among the nearest, and only the rest are measured exactly; vectors stay in Arrow, and in single precision if they come so.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 229 -> 187 s, shuffle 0.10 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 2731 -> 1176 s, shuffle 2.28 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 82 -> 50 s, peak JVM execution memory of a task 547 -> 591 MB; with hot keys, at 0.6 GB of input CPU 221 -> 169 s, shuffle 0.08 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,6 +32,10 @@ SAMPLED_VALUES = 2_000_000
 CLOSURE, MOST_COPIES = 1.02, 3
 #: How much farther than the nearest centroid a query looks.
 REACH = 1.25
+#: Values that one step of a search holds at once (8 bytes each).
+STEP_VALUES = 1 << 17
+#: What a query finds in one block.
+FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
 
 
 def usable(vector: str) -> Column:
@@ -55,18 +59,36 @@ class CentroidGraph:
         of the nearest, nearest first.
 
         The walk goes on from every centroid that is within reach so far."""
-        for row, vector in enumerate(vectors):
-            seen = np.zeros(len(self.centroids), bool)
-            found, fresh = np.full(len(self.centroids), np.inf), np.array([0])
-            while len(fresh):
-                seen[fresh] = True
-                found[fresh] = np.sqrt(((self.centroids[fresh] - vector) ** 2).sum(1))
-                # Looking a little farther leads out of local minima.
-                near = np.flatnonzero(found <= found.min() * max(reach, 1.1))
-                fresh = np.unique(self.links[near])
-                fresh = fresh[~seen[fresh]]
-            order = np.argsort(found, kind="stable")[:most]
-            yield row, order[found[order] <= found[order[0]] * reach]
+        for start, part in _slices(vectors, len(self.centroids)):
+            found = self._walk(part, max(reach, 1.1))
+            # Row by row, nearest first; equally near ones by their number.
+            rows, near = np.nonzero(found <= found.min(1, keepdims=True) * reach)
+            order = np.lexsort((found[rows, near], rows))
+            for row, chosen in enumerate(np.split(near[order], np.searchsorted(rows, np.arange(1, len(part))))):
+                yield start + row, chosen[:most]
+
+    def _walk(self, vectors: np.ndarray, reach: float) -> np.ndarray:
+        """Distances of each vector to the centroids that its walk meets, and
+        infinity for the others; all vectors take each step together."""
+        found = np.full((len(vectors), len(self.centroids)), np.inf)
+        seen, left = np.zeros(found.shape, bool), np.zeros(found.shape, bool)
+        fresh = np.zeros(found.shape, bool)
+        fresh[:, 0] = True
+        while fresh.any():
+            seen |= fresh
+            rows, numbers = np.nonzero(fresh)
+            for start, part in _slices(rows, vectors.shape[1]):
+                at = numbers[start:start + len(part)]
+                found[part, at] = np.sqrt(((self.centroids[at] - vectors[part]) ** 2).sum(1))
+            # Looking a little farther leads out of local minima.
+            near = (found <= found.min(1, keepdims=True) * reach) & ~left
+            left |= near
+            rows, numbers = np.nonzero(near)
+            fresh[:] = False
+            for links in self.links.T:
+                fresh[rows, links[numbers]] = True
+            fresh &= ~seen
+        return found
 
     def top_up(self, vector: np.ndarray, chosen: np.ndarray, held: dict[int, list[int]], count: int) -> np.ndarray:
         """``chosen`` and the next nearest lists, until they hold more than
@@ -84,6 +106,38 @@ class CentroidGraph:
         return np.array(lists)
 
 
+def _slices(rows: np.ndarray, width: int) -> Iterator[tuple[int, np.ndarray]]:
+    """``rows`` in parts whose results of ``width`` values each fit a step,
+    with the place of each part's first row."""
+    step = max(1, STEP_VALUES // width)
+    for start in range(0, len(rows), step):
+        yield start, rows[start:start + step]
+
+
+def nearest_rows(matrix: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray,
+                 count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each query, the ``count`` nearest rows of ``matrix`` with another id,
+    and their distances; ties go to the smaller id.
+
+    One matrix product tells about how far all rows are.  Only rows that may be
+    among the nearest, given its rounding, are measured exactly."""
+    norms = (matrix ** 2).sum(1)
+    rounding = 32 * matrix.shape[1] * np.finfo(float).eps
+    for start, part in _slices(queries, len(matrix)):
+        squares = (part ** 2).sum(1)
+        about = norms + squares[:, None] - 2 * part @ matrix.T
+        about[query_ids[start:start + len(part), None] == ids] = np.inf
+        for vector, own, square, row in zip(part, query_ids[start:], squares, about):
+            last = np.partition(row, count - 1)[count - 1] if len(row) > count else np.inf
+            # Not "<=": what overflows is no number, and may be near.
+            maybe = np.flatnonzero(~(row > last + rounding * (norms.max() + square) + np.finfo(float).tiny))
+            scores = np.sqrt(((matrix[maybe] - vector) ** 2).sum(1))
+            scores[ids[maybe] == own] = np.inf
+            near = np.lexsort((ids[maybe], scores))[:count]
+            near = near[scores[near] < np.inf]
+            yield maybe[near], scores[near]
+
+
 def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum((a * a).sum(1)[:, None] + (b * b).sum(1) - 2 * a @ b.T, 0.0))
 
@@ -124,16 +178,23 @@ def _listed(vectors: DataFrame, graph: Broadcast, reach: float, most: int | None
             held: Broadcast | None = None, count: int = 0) -> DataFrame:
     """Repeat each (vec_id, vector) for the lists it belongs to, or with
     ``held`` for those it searches to find ``count`` others."""
-    def assign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            if len(frame):
-                matrix = np.stack(frame["vector"])
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                matrix = _matrix(batch)
                 found = dict(graph.value.search(matrix, reach, most))
                 if held:
                     found = {i: graph.value.top_up(matrix[i], chosen, held.value, count) for i, chosen in found.items()}
-                yield frame.assign(list=[found[i] for i in range(len(frame))]).explode("list")[["list", "vec_id", "vector"]]
+                lists = [found[i] for i in range(len(batch))]
+                rows = batch.take(pa.array(np.repeat(np.arange(len(batch)), [len(x) for x in lists])))
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(lists), pa.int32()), *rows.columns], ["list", *rows.schema.names])
+
+    return vectors.mapInArrow(assign, f"list int, vec_id long, vector {vectors.schema['vector'].dataType.simpleString()}")
 
-    return vectors.mapInPandas(assign, "list int, vec_id long, vector array<double>")
+
+def _matrix(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+    """The vectors of ``rows`` in double precision."""
+    return np.stack(rows["vector"].to_numpy(zero_copy_only=False)).astype(float)
 
 
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, count: int = 10, reach: float = REACH) -> DataFrame:
@@ -143,11 +204,14 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, count: int = 10, rea
     rank, vec_id, score); ties go to the smaller vec_id, and a query does not
     find its own id.  Vectors that are null, zero or not finite take no part;
     rows that share an id count as one candidate, the nearest."""
-    clean = lambda rows: (rows.where(usable("embedding") & F.col("vec_id").isNotNull())
-                          .select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector")))
+    def clean(rows: DataFrame) -> DataFrame:
+        # Single-precision values travel as such, in half the space; distances are double.
+        kind = "float" if rows.schema["embedding"].dataType.elementType.typeName() == "float" else "double"
+        return (rows.where(usable("embedding") & F.col("vec_id").isNotNull())
+                .select(F.col("vec_id").cast("long"), F.col("embedding").cast(f"array<{kind}>").alias("vector")))
+
     vectors, queries = clean(vectors), clean(queries)
     session = vectors.sparkSession
-    found = "query_id long, vec_id long, score double"
     graph = build_graph(vectors)
     if graph is None:
         return session.createDataFrame([], "query_id long, rank int, vec_id long, score double")
@@ -165,20 +229,14 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, count: int = 10, rea
     asked = (_listed(queries, shared, reach, None, held, count).join(F.broadcast(blocks), "list")
              .select("list", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), "vec_id", "vector"))
 
-    def search(block: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        rows = []
-        if len(block) and len(asked):
-            ids, matrix = block["vec_id"].to_numpy(), np.stack(block["vector"])
-            for query, vector in zip(asked["vec_id"], asked["vector"], strict=True):
-                scores = np.sqrt(((matrix - vector) ** 2).sum(1))
-                scores[ids == query] = np.inf
-                last = np.partition(scores, count - 1)[count - 1] if len(scores) > count else np.inf
-                near = np.flatnonzero((scores <= last) & (scores < np.inf))
-                near = near[np.lexsort((ids[near], scores[near]))][:count]
-                rows += [(query, ids[i], scores[i]) for i in near]
-        return pd.DataFrame(rows, columns=["query_id", "vec_id", "score"])
-
-    pairs = (listed.groupBy("list", "block").cogroup(asked.groupBy("list", "block")).applyInPandas(search, found)
+    def search(block: pa.Table, asked: pa.Table) -> pa.Table:
+        if not (len(block) and len(asked)):
+            return FOUND.empty_table()
+        ids, asking = block["vec_id"].to_numpy(), asked["vec_id"].to_numpy()
+        near, scores = zip(*nearest_rows(_matrix(block), ids, _matrix(asked), asking, count), strict=True)
+        return pa.table([np.repeat(asking, [len(x) for x in near]), ids[np.concatenate(near)], np.concatenate(scores)], FOUND)
+
+    pairs = (listed.groupBy("list", "block").cogroup(asked.groupBy("list", "block")).applyInArrow(search, "query_id long, vec_id long, score double")
              .groupBy("query_id", "vec_id").agg(F.min("score").alias("score")))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return pairs.withColumn("rank", rank).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")

@@ -271,6 +271,44 @@ def test_nearest_vectors_of_a_table_of_copies(spark):
     assert [r.vec_id for r in got] == [1, 2, *range(3, 35, 4)]
 
 
+def test_few_rows_are_measured_for_a_query():
+    class Counted(np.ndarray):
+        """Rows that remember how many of them were picked out."""
+        picked = 0
+
+        def __getitem__(self, at):
+            Counted.picked += np.size(at) if isinstance(at, np.ndarray) else 0
+            return np.asarray(super().__getitem__(at))
+
+    rng = np.random.default_rng(5)
+    rows, ids = rng.normal(size=(3000, 16)), rng.permutation(3000)
+    rows[2000:2500] = rows[0]  # copies, whose order goes by their ids
+    asked = rows[[0, 7, 2100, 2900]]
+    got = list(vector_search.nearest_rows(rows.view(Counted), ids, asked, ids[[0, 7, 2100, 2900]], 10))
+    for query, own, (near, scores) in zip(asked, ids[[0, 7, 2100, 2900]], got, strict=True):
+        exact = np.sqrt(((rows - query) ** 2).sum(1))
+        exact[ids == own] = np.inf
+        want = np.lexsort((ids, exact))[:10]
+        assert near.tolist() == want.tolist() and scores.tolist() == exact[want].tolist()
+    assert Counted.picked < 1100  # the 501 copies for two queries, and a few rows for the others
+
+
+def test_rows_too_large_to_square_are_still_found():
+    rows = np.array([[1e200, 0.0], [1.0, 0.0], [-1e200, 1.0], [1e200, 2.0], [2.0, 0.0]])
+    (near, scores), = vector_search.nearest_rows(rows, np.arange(5), rows[:1], np.array([0]), 2)
+    assert near.tolist() == [3] and scores.tolist() == [2.0]
+
+
+def test_vectors_walk_to_the_same_centroids_alone_and_together():
+    rng = np.random.default_rng(6)
+    graph, vectors = vector_search.CentroidGraph(rng.normal(size=(300, 4))), rng.normal(size=(900, 4))
+    together = dict(graph.search(vectors, 1.2, 3))
+    for row, vector in enumerate(vectors):
+        distances = np.sqrt(((graph.centroids - vector) ** 2).sum(1))
+        assert together[row].tolist() == dict(graph.search(vector[None], 1.2, 3))[0].tolist()
+        assert (np.diff(distances[together[row]]) >= 0).all() and 1 <= len(together[row]) <= 3
+
+
 def test_digests_of_round_trip(docs):
     definition = tokenizing.tokenizer_json("word_bpe_49k.json")
     tokenizer = tokenizing.load_tokenizer(definition)
