@@ -1,12 +1,15 @@
 """Page cuts, arrival ranks and merges against brute-force Python."""
 
 import random
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
 from jobsift.operators.current import merge_postings, current_postings
 from jobsift.operators.pages import cut_page_sequences
 from jobsift.operators.sequence import arrival_rank
+from jobsift.schemas import JOB_POSTS
+from jobsift.sinks.tables import write_snapshot
 
 CAPS = {"linkedin": 40, "glassdoor": 30, "naukri": 50}
 
@@ -87,3 +90,21 @@ def test_merge_is_idempotent_and_order_free(spark, data_root, tmp_path):
     cols = ["site", "posting_key", "run_id", "page_no", "pos", "title", "first_seen_at", "times_seen"]
     assert sorted(map(tuple, again.select(*cols).collect()), key=str) == \
         sorted(map(tuple, whole.select(*cols).collect()), key=str)
+
+
+def test_merged_postings_are_read_as_stored(spark, tmp_path):
+    at = datetime(2026, 2, 1)
+    post = {"site": "indeed", "job_url": "u1", "id": "1", "title": "old", "run_id": "a", "page_no": 1, "pos": 1, "captured_at": at}
+    posts = [post, post, post | {"run_id": "b", "title": "new"},
+             post | {"id": None, "title": None}, post | {"id": None, "job_url": None, "title": "no key"}]
+    table, batch = str(tmp_path / "current"), spark.createDataFrame(posts, JOB_POSTS)
+    merged = merge_postings(spark, table, batch)
+    want = [("1", "new", "b", 2), ("u1", None, "a", 1), (None, "no key", "a", None)]
+    columns = ["posting_key", "title", "run_id", "times_seen"]
+    assert sorted(map(tuple, merged.select(columns).collect()), key=str) == sorted(want, key=str)
+    # Nothing is joined or moved again to read them.
+    assert "Exchange" not in merged._jdf.queryExecution().toString()
+    # A table stored without counts gets them with the next merge.
+    write_snapshot(merged.drop("times_seen"), f"{table}/current", ["site"])
+    again = merge_postings(spark, table, batch).select(columns)
+    assert sorted(map(tuple, again.collect()), key=str) == sorted(want, key=str)
