@@ -108,3 +108,14 @@ def test_merged_postings_are_read_as_stored(spark, tmp_path):
     write_snapshot(merged.drop("times_seen"), f"{table}/current", ["site"])
     again = merge_postings(spark, table, batch).select(columns)
     assert sorted(map(tuple, again.collect()), key=str) == sorted(want, key=str)
+
+
+def test_latest_capture_does_not_depend_on_row_order(spark):
+    at = datetime(2026, 2, 1)
+    post = {"site": "indeed", "job_url": "u1", "id": "1", "title": "a", "run_id": "a", "page_no": 1, "pos": 1, "captured_at": at}
+    # The run decides before the page; the last two tie in all capture columns.
+    posts = [post | {"page_no": 9, "title": "z"}, post | {"run_id": "b", "title": "x"}, post | {"run_id": "b", "title": "y"}]
+    for rows in (posts, posts[::-1]):
+        got = current_postings(spark.createDataFrame(rows, JOB_POSTS).coalesce(1), ["title"])
+        assert got.columns == ["site", "posting_key", "title", "run_id", "page_no", "pos", "captured_at", "first_seen_at", "times_seen"]
+        assert [(r.title, r.run_id, r.page_no, r.times_seen) for r in got.collect()] == [("y", "b", 1, 2)]
